@@ -1,0 +1,25 @@
+"""Size checks that guard every broadcast.
+
+A side is broadcast only after counting that it holds at most a fixed number
+of rows; the count stops at the bound, so checking a big table costs no more
+than reading ``bound + 1`` rows.  Beyond the bound the callers take a
+shuffle-based plan instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def has_at_most(df: DataFrame, bound: int) -> bool:
+    """True when ``df`` holds at most ``bound`` rows (reads at most bound + 1)."""
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_small(df: DataFrame, bound: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it is proven small, unchanged otherwise."""
+    return F.broadcast(df) if has_at_most(df, bound) else df

@@ -1,0 +1,54 @@
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import os
+
+import duckdb
+
+TABLES = ["tickets", "product_catalogue", "corrections", "search_requests", "report_runs"]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v == v.to_integral_value() else v.quantize(decimal.Decimal("0.01")) if v.as_tuple().exponent >= -2 else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
+def spark_rows(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def duck_rows(con, sql):
+    rel = con.sql(sql)
+    return list(rel.columns), sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+
+
+def assert_same(df, con, sql):
+    cols, expected = duck_rows(con, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = spark_rows(df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    diff = [(g, e) for g, e in zip(got, expected) if g != e]
+    assert not diff, diff[:3]
