@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outage_claims.operators import idlists, match, records
-from outage_claims.plans import search
+from outage_claims.plans import record_views, search
 from outage_claims.sources import tables
 
 
@@ -62,3 +62,51 @@ def exclude_placeholders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_id_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return idlists.parse_id_list(_r(spark, tables_dir))
+
+
+def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.parse_event_time(_t(spark, tables_dir))
+
+
+def parse_event_time_frac_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.parse_event_time_frac(_t(spark, tables_dir))
+
+
+def display_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.display_time(_t(spark, tables_dir))
+
+
+def resolved_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.resolved_time(_t(spark, tables_dir))
+
+
+def resolved_time_iso_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.resolved_time_iso(_t(spark, tables_dir))
+
+
+def resolved_time_effective_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.resolved_time_effective(_t(spark, tables_dir))
+
+
+def currency_effective_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.currency_effective(_t(spark, tables_dir))
+
+
+def delay_or_zero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.delay_or_zero(_t(spark, tables_dir))
+
+
+def network_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.network_label(_t(spark, tables_dir))
+
+
+def order_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.order_prefix(_t(spark, tables_dir))
+
+
+def charge_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.charge_text(_t(spark, tables_dir))
+
+
+def penalty_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_views.penalty_text(_t(spark, tables_dir))
