@@ -5,64 +5,43 @@ Each function takes a SparkSession and the folder holding the Parquet tables
 ``report_runs``) and returns a DataFrame.  Queries that are parameterised for
 one clerk (a typed id list, a date range) run here over the parameters the
 clerks actually submitted -- every search request, every report run -- so the
-work grows with the tables.  Jobs that maintain a stored table keep it in a
-fresh folder under ``spark.checkpoint.dir``.
+work grows with the tables.  Jobs that write tables or files write them to a
+fresh folder under ``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from outage_claims.operators import corrections as corr
 from outage_claims.operators import idlists, match, records
-from outage_claims.plans import record_views, search
+from outage_claims.plans import loading, record_views, report, search, selections, statements
+from outage_claims.session import new_work_dir
 from outage_claims.sources import tables
 
 
-def _t(spark: SparkSession, d: str):
+def _t(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_tickets(spark, d)
 
 
-def _c(spark: SparkSession, d: str):
+def _c(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_catalogue(spark, d)
 
 
-def _r(spark: SparkSession, d: str):
+def _r(spark: SparkSession, d: str) -> DataFrame:
     return tables.read_search_requests(spark, d)
 
 
-def search_original_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Original-values search over the id lists of all submitted requests."""
-    items = idlists.parse_id_list(_r(spark, tables_dir))
-    return search.search_by_id_table(_t(spark, tables_dir), _c(spark, tables_dir), items, use_updated=False)
+def _k(spark: SparkSession, d: str) -> DataFrame:
+    return tables.read_corrections(spark, d)
 
 
-def search_updated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corrected-values search over the id lists of all submitted requests."""
-    items = idlists.parse_id_list(_r(spark, tables_dir))
-    return search.search_by_id_table(_t(spark, tables_dir), _c(spark, tables_dir), items, use_updated=True)
-
-
-def batch_search_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.batch_search(_t(spark, tables_dir), _c(spark, tables_dir), _r(spark, tables_dir))
-
-
-def match_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match.match_products(_t(spark, tables_dir), _c(spark, tables_dir))
-
-
-def longest_product_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match.longest_product_match(_t(spark, tables_dir), _c(spark, tables_dir))
-
-
-def exclude_placeholders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.exclude_placeholders(_t(spark, tables_dir)).select(
-        "sr_num", "incident_id", "created", "service_id", "asset_description", "mrc"
-    )
-
+def _runs(spark: SparkSession, d: str) -> DataFrame:
+    return tables.read_report_runs(spark, d)
 
-def parse_id_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return idlists.parse_id_list(_r(spark, tables_dir))
 
+# ---- per-record views -------------------------------------------------------
 
 def parse_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_views.parse_event_time(_t(spark, tables_dir))
@@ -110,3 +89,146 @@ def charge_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def penalty_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_views.penalty_text(_t(spark, tables_dir))
+
+
+# ---- loading ----------------------------------------------------------------
+
+def load_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated tickets written to the work folder (quarantine beside it), read back."""
+    work = new_work_dir(spark, "load_tickets")
+    loading.load_tickets(_t(spark, tables_dir), f"{work}/curated", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/curated")
+
+
+def load_product_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "load_product_catalogue")
+    catalogue = _c(spark, tables_dir)
+    loading.dropped_catalogue_counts(catalogue).write.mode("overwrite").parquet(f"{work}/dropped")
+    return loading.usable_catalogue(catalogue)
+
+
+def load_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "load_corrections")
+    loading.load_corrections_to(_k(spark, tables_dir), f"{work}/loaded", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/loaded")
+
+
+# ---- matching and selections ------------------------------------------------
+
+def match_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match.match_products(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def longest_product_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return match.longest_product_match(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def exclude_placeholders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.exclude_placeholders(_t(spark, tables_dir)).select(
+        "sr_num", "incident_id", "created", "service_id", "asset_description", "mrc"
+    )
+
+
+def parse_id_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return idlists.parse_id_list(_r(spark, tables_dir))
+
+
+def filter_by_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.filter_by_ids(_t(spark, tables_dir), _r(spark, tables_dir))
+
+
+def filter_by_id_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.filter_by_id_table(_t(spark, tables_dir), _r(spark, tables_dir))
+
+
+def recalculated_between_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selections.recalculated_between(_t(spark, tables_dir), _runs(spark, tables_dir))
+
+
+# ---- searches ---------------------------------------------------------------
+
+def search_original_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original-values search over the id lists of all submitted requests."""
+    items = idlists.parse_id_list(_r(spark, tables_dir))
+    return search.search_by_id_table(_t(spark, tables_dir), _c(spark, tables_dir), items, use_updated=False)
+
+
+def search_updated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected-values search over the id lists of all submitted requests."""
+    items = idlists.parse_id_list(_r(spark, tables_dir))
+    return search.search_by_id_table(_t(spark, tables_dir), _c(spark, tables_dir), items, use_updated=True)
+
+
+def batch_search_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.batch_search(_t(spark, tables_dir), _c(spark, tables_dir), _r(spark, tables_dir))
+
+
+def search_by_sr_updated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrected values of every record of the SRs named in all submitted requests."""
+    items = idlists.parse_id_list(_r(spark, tables_dir))
+    srs = items.where(F.col("kind") == "sr").select(F.col("item").alias("sr_num"))
+    return search.search_by_sr_updated(_t(spark, tables_dir), _c(spark, tables_dir), srs)
+
+
+# ---- reports and statements -------------------------------------------------
+
+def report_runs_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of all runs, written one folder per run; rejected runs written beside them."""
+    work = new_work_dir(spark, "report_runs_batch")
+    runs = _runs(spark, tables_dir)
+    reports = report.report_runs_batch(_t(spark, tables_dir), _c(spark, tables_dir), runs)
+    report.write_run_reports(reports, f"{work}/reports")
+    report.rejected_runs(runs).write.mode("overwrite").parquet(f"{work}/rejected")
+    return reports
+
+
+def date_range_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report over the widest range the submitted runs ask for, written as a file.
+
+    The range runs from the earliest valid start to the latest valid end of
+    all report runs; the rows are those of ``date_range_report`` for it.
+    """
+    from outage_claims.operators.dates import checked_runs
+
+    bounds = (
+        checked_runs(_runs(spark, tables_dir))
+        .where(F.col("reason").isNull())
+        .agg(F.min("_start").alias("s"), F.max("_end").alias("e"))
+        .first()
+    )
+    start = bounds["s"].isoformat() if bounds["s"] else ""
+    end = bounds["e"].isoformat() if bounds["e"] else ""
+    work = new_work_dir(spark, "date_range_report")
+    rows = report.date_range_report(_t(spark, tables_dir), _c(spark, tables_dir), start, end)
+    report.write_report(rows, f"{work}/report")
+    return rows
+
+
+def claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements for the id lists of all requests taken together (SR items when any, else incidents)."""
+    items = idlists.parse_id_list(_r(spark, tables_dir))
+    sr_items = items.where(F.col("kind") == "sr")
+    chosen = sr_items if not sr_items.isEmpty() else items.where(F.col("kind") == "inc")
+    return statements.claim_statements_for_ids(_t(spark, tables_dir), chosen)
+
+
+def claim_statement_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "claim_statement_lines")
+    lines = statements.statement_lines(claim_statements_job(spark, tables_dir))
+    statements.write_statement_lines(lines, f"{work}/lines")
+    return spark.read.parquet(f"{work}/lines")
+
+
+def batch_claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "batch_claim_statements")
+    rows = statements.batch_claim_statements(_t(spark, tables_dir), _r(spark, tables_dir))
+    lines = statements.statement_lines(rows, lead=["request_id"])
+    statements.write_statement_lines(lines, f"{work}/lines", lead=["request_id"])
+    return rows
+
+
+# ---- corrections ------------------------------------------------------------
+
+def first_correction_per_incident_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loaded, _ = corr.load_corrections(_k(spark, tables_dir))
+    return corr.first_correction_per_incident(loaded)

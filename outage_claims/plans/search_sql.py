@@ -93,3 +93,7 @@ FROM tickets WHERE {q.real_record()}
 """
 
 PARSE_ID_LIST_SQL = _ALL_ITEMS
+
+SEARCH_BY_SR_UPDATED_ALL_REQUESTS_SQL = f"""
+WITH {_winners(f"SELECT * FROM tickets WHERE {q.real_record()} AND sr_num IN (SELECT item FROM ({_ALL_ITEMS}) WHERE kind = 'sr')", _KEYS)}
+SELECT {_updated_select(with_iso=False)} FROM w"""
