@@ -112,3 +112,18 @@ def effective_resolved_text(corrected_text: Column, base_ts: Column) -> Column:
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")
+
+
+# Shape of a display text DD-MM-YY HH24:MI:SS, as stored for corrected resolution times.
+DISPLAY_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def display_time_value(text: Column) -> Column:
+    """Read a display text ``DD-MM-YY HH24:MI:SS`` back, with the two-digit-year rule."""
+    yy = _field(text, 7)
+    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
+    ts = F.try_make_timestamp_ntz(
+        years=year, months=_field(text, 4), days=_field(text, 1),
+        hours=_field(text, 10), mins=_field(text, 13), secs=_field(text, 16),
+    )
+    return F.when(text.rlike(DISPLAY_SHAPE) & (_field(text, 16) < 60), ts)

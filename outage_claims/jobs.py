@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outage_claims.operators import corrections as corr
-from outage_claims.operators import idlists, match, records
-from outage_claims.plans import loading, record_views, report, search, selections, statements
+from outage_claims.operators import graph, idlists, match, penalty, records
+from outage_claims.operators import requests as pending
+from outage_claims.plans import analytics, audits, loading, record_views, report, search, selections, statements
+from outage_claims.plans import corrections as correcting
+from outage_claims.plans import requests as lookups
 from outage_claims.session import new_work_dir
 from outage_claims.sources import tables
+from outage_claims.sources.schemas import TICKETS
+from outage_claims.sources.store import VersionedTable
 
 
 def _t(spark: SparkSession, d: str) -> DataFrame:
@@ -232,3 +237,146 @@ def batch_claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFram
 def first_correction_per_incident_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded, _ = corr.load_corrections(_k(spark, tables_dir))
     return corr.first_correction_per_incident(loaded)
+
+
+def apply_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages merged into a new tickets snapshot in the work folder; returns the snapshot."""
+    work = new_work_dir(spark, "apply_corrections")
+    store = VersionedTable(spark, f"{work}/tickets")
+    version = correcting.apply_corrections(_t(spark, tables_dir), _k(spark, tables_dir), store, side_dir=work)
+    return store.read(TICKETS, version)
+
+
+def correct_and_requery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posted page applied (latest page wins per incident), then the touched SRs re-read once."""
+    work = new_work_dir(spark, "correct_and_requery")
+    store = VersionedTable(spark, f"{work}/tickets")
+    return correcting.correct_and_requery(
+        _t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir), store,
+        on_updated=correcting.queue_recalculation(f"{work}/recalculation_queue"),
+    )
+
+
+def corrections_impact_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correcting.corrections_impact_preview(_t(spark, tables_dir), _k(spark, tables_dir))
+
+
+def correction_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correcting.correction_diff(_t(spark, tables_dir))
+
+
+def recompute_penalty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return penalty.recompute_penalty(_t(spark, tables_dir))
+
+
+# ---- pending requests -------------------------------------------------------
+
+def _store_from_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, VersionedTable]:
+    work = new_work_dir(spark, name)
+    store = VersionedTable(spark, f"{work}/tickets")
+    store.initialize(_t(spark, tables_dir))
+    return work, store
+
+
+def missing_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lookups.missing_requests(_t(spark, tables_dir), _r(spark, tables_dir))
+
+
+def placeholder_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placeholders for the missing SRs of all requests, appended to a stored copy of the tickets."""
+    work, store = _store_from_source(spark, tables_dir, "placeholder_append")
+    return lookups.placeholder_append(store, _r(spark, tables_dir), f"{work}/appended")
+
+
+def pending_requests_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pending.pending_backlog(_t(spark, tables_dir))
+
+
+def _recalculate_store(store: VersionedTable) -> None:
+    store.write_next(penalty.recompute_penalty(store.read(TICKETS)))
+
+
+def search_and_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lookup with the id lists of all requests, against a stored copy of the tickets."""
+    work, store = _store_from_source(spark, tables_dir, "search_and_request")
+    items = idlists.parse_id_list(_r(spark, tables_dir))
+    return lookups.search_and_request_items(
+        store, _c(spark, tables_dir), items, use_updated=False, staging_path=f"{work}/appended",
+        on_appended=_recalculate_store,
+    )
+
+
+# ---- analytics and audits ---------------------------------------------------
+
+def penalty_by_account_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.penalty_by_account_month(_t(spark, tables_dir))
+
+
+def top_accounts_by_penalty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_accounts_by_penalty(_t(spark, tables_dir))
+
+
+def breach_rate_by_product_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.breach_rate_by_product_month(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def mttr_by_region_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.mttr_by_region_month(_t(spark, tables_dir))
+
+
+def fault_duration_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.fault_duration_percentiles_approx(_t(spark, tables_dir))
+
+
+def distinct_accounts_month_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.distinct_accounts_month_approx(_t(spark, tables_dir))
+
+
+def claim_aging_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.claim_aging_by_month(_t(spark, tables_dir))
+
+
+def fx_rate_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.fx_rate_consistency(_t(spark, tables_dir))
+
+
+def account_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.account_name_variants(_t(spark, tables_dir))
+
+
+def incident_impact_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.incident_impact_top(_t(spark, tables_dir))
+
+
+def clerk_activity_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.clerk_activity_daily(_k(spark, tables_dir))
+
+
+def search_miss_rate_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.search_miss_rate_daily(_t(spark, tables_dir), _r(spark, tables_dir))
+
+
+def bad_time_text_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.bad_time_text_audit(_t(spark, tables_dir))
+
+
+def unmatched_assets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.unmatched_assets(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def duplicate_record_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_record_keys(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def ambiguous_product_ties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.ambiguous_product_ties(_t(spark, tables_dir), _c(spark, tables_dir))
+
+
+def sr_incident_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    edges = (
+        records.exclude_placeholders(_t(spark, tables_dir))
+        .where(F.col("sr_num").isNotNull())
+        .select("sr_num", "incident_id")
+        .distinct()
+    )
+    return graph.sr_incident_clusters(edges)
