@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from outage_claims.functions.text import NO_PRODUCT
 from outage_claims.operators.records import exclude_placeholders
-from outage_claims.operators.sizing import has_at_most
+from outage_claims.operators.sizing import broadcast_if_small, has_at_most
 from outage_claims.sources.schemas import TICKET_COLUMNS
 
 # Largest catalogue matched by broadcasting it to every task.
@@ -120,3 +120,23 @@ def longest_product_match(tickets: DataFrame, catalogue: DataFrame) -> DataFrame
     pairs = product_pairs(exclude_placeholders(tickets), catalogue)
     best = best_match_per_group(pairs, ["sr_num", "incident_id"], TICKET_COLUMNS)
     return best.select("sr_num", "incident_id", "product", "asset_description")
+
+
+def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset_description") -> DataFrame:
+    """Rows with ``product``: the longest product their asset text names (null when none).
+
+    Equal lengths go to the first product text by code point.  A record's
+    label depends only on its asset text, so labels are found once per
+    distinct text and joined back -- repeated rows stay repeated and no row
+    identity is needed.  The label table is broadcast when proven small.
+    """
+    assets = rows.select(F.col(asset_col).alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
+    pairs = product_pairs(assets, catalogue, asset_col="_asset")
+    rank = F.struct((-F.length("product")).alias("_neg_length"), F.col("product").alias("_product"))
+    labels = (
+        pairs.where(F.col("product").isNotNull())
+        .groupBy("_asset")
+        .agg(F.min(rank)["_product"].alias("product"))
+    )
+    joined = rows.join(broadcast_if_small(labels), rows[asset_col] == labels["_asset"], "left")
+    return joined.drop("_asset")
