@@ -379,4 +379,4 @@ def sr_incident_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("sr_num", "incident_id")
         .distinct()
     )
-    return graph.sr_incident_clusters(edges)
+    return graph.sr_incident_clusters(edges, new_work_dir(spark, "sr_incident_clusters"))

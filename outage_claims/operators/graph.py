@@ -1,12 +1,22 @@
 """Connected components of the bipartite SR-incident graph.
 
 Nodes are SRs and incidents; each record links its SR and its incident.
-Components are found by label propagation: every node carries the smallest
-SR it has heard of, and labels flow SR -> incident -> SR until nothing
-changes.  Each round is two joins and two aggregations on the distinct
-edges; the labels are checkpointed to the shared checkpoint folder every
-round, so lineage stays short and a lost executor only costs the current
-round.  The number of rounds grows with the graph's diameter, not its size.
+Components are found with a parent forest over the SRs (hook and
+shortcut, in the manner of Shiloach and Vishkin): every SR points to a
+parent with a smaller or equal id, initially itself.  One round:
+
+1. hook: each incident finds the smallest parent among its SRs, and every
+   tree root adjacent to that incident (through one of its SRs) adopts it as
+   parent when it is smaller;
+2. shortcut: parents are replaced by their parents' parents twice
+   (four hops), flattening the trees.
+
+Parents only ever move to smaller SRs of the same component, so rounds
+stop; when nothing changes every SR points at the smallest SR of its
+component.  Trees merge along whole chains of roots in one round, so the
+number of rounds stays small even for long, thin components.  Each round's
+parents are written to the shared work folder and read back, so every round
+starts from a short plan and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -14,35 +24,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+MAX_ROUNDS = 100
+JUMPS_PER_ROUND = 2
 
 
-def sr_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per SR, the smallest SR of its component.  ``edges``: distinct (sr_num, incident_id), no nulls."""
-    edges = edges.checkpoint()
-    inc_label = edges.groupBy("incident_id").agg(F.min("sr_num").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        sr_label = (
-            edges.join(inc_label, on="incident_id").groupBy("sr_num").agg(F.min("label").alias("label"))
-        )
-        new_inc = (
-            edges.join(sr_label, on="sr_num").groupBy("incident_id").agg(F.min("label").alias("label")).checkpoint()
+def _jump(parents: DataFrame) -> DataFrame:
+    """Parent of the parent (parents: sr_num, parent)."""
+    up = parents.select(F.col("sr_num").alias("parent"), F.col("parent").alias("_grand"))
+    return parents.join(up, on="parent", how="left").select(
+        "sr_num", F.coalesce(F.col("_grand"), F.col("parent")).alias("parent")
+    )
+
+
+def sr_components(edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Per SR (column sr_num), the smallest SR of its component (column label).
+
+    ``edges``: distinct (sr_num, incident_id) pairs without nulls; written
+    under ``work_dir`` (a folder every executor can reach) with each round's
+    parents.  Each parent row carries whether it changed, so the stop test
+    reads only that flag.
+    """
+    spark = edges.sparkSession
+    edges.write.mode("overwrite").parquet(f"{work_dir}/edges")
+    edges = spark.read.parquet(f"{work_dir}/edges")
+    parents = edges.select("sr_num").distinct().withColumn("parent", F.col("sr_num"))
+    for done in range(1, max_rounds + 1):
+        linked = edges.join(parents, on="sr_num")
+        smallest = linked.groupBy("incident_id").agg(F.min("parent").alias("_offer"))
+        offers = (
+            linked.join(smallest, on="incident_id")
+            .where(F.col("_offer") < F.col("parent"))
+            .groupBy(F.col("parent").alias("sr_num")).agg(F.min("_offer").alias("_offer"))
         )
-        changed = (
-            new_inc.alias("n").join(inc_label.alias("o"), on="incident_id")
-            .where(F.col("n.label") < F.col("o.label")).limit(1).count()
+        hooked = parents.join(offers, on="sr_num", how="left").select(
+            "sr_num", F.least(F.col("parent"), F.coalesce(F.col("_offer"), F.col("parent"))).alias("parent")
         )
-        inc_label = new_inc
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return edges.join(inc_label, on="incident_id").groupBy("sr_num").agg(F.min("label").alias("cluster_id"))
+        # Each jump joins a table with itself; keeping it cached stops the
+        # chain from recomputing its input twice per step.
+        kept = [hooked.persist()]
+        for _ in range(JUMPS_PER_ROUND):
+            kept.append(_jump(kept[-1]).persist())
+        flat = kept[-1]
+        old = parents.select("sr_num", F.col("parent").alias("_old"))
+        path = f"{work_dir}/parents/round={done}"
+        flat.join(old, on="sr_num").select(
+            "sr_num", "parent", (F.col("parent") != F.col("_old")).alias("changed")
+        ).write.mode("overwrite").parquet(path)
+        for table in kept:
+            table.unpersist()
+        written = spark.read.parquet(path)
+        parents = written.select("sr_num", "parent")
+        if written.where(F.col("changed")).limit(1).count() == 0:
+            return parents.withColumnRenamed("parent", "label")
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
-def sr_incident_clusters(edges: DataFrame) -> DataFrame:
+def sr_incident_clusters(edges: DataFrame, work_dir: str) -> DataFrame:
     """Per SR: its cluster (smallest SR) and the numbers of SRs and incidents in the cluster."""
-    labels = sr_components(edges).checkpoint()
+    labels = sr_components(edges, work_dir).withColumnRenamed("label", "cluster_id")
+    edges = edges.sparkSession.read.parquet(f"{work_dir}/edges")
     srs = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_srs"))
     incs = (
         edges.join(labels, on="sr_num").select("cluster_id", "incident_id").distinct()
