@@ -42,10 +42,14 @@ def _pairs_by_substring_keys(rows: DataFrame, products: DataFrame) -> DataFrame:
     lengths = sorted(r[0] for r in products.select(F.length(_PRODUCT_UP)).distinct().collect())
     assets = rows.select(_ASSET_UP).where(F.col(_ASSET_UP).isNotNull()).distinct()
     asset = F.col(_ASSET_UP)
+    def cut(n: int):
+        # One-argument lambda: Spark passes the element index to a second argument.
+        return lambda pos: F.substring(asset, pos, F.lit(n))
+
     per_length = [
         F.when(
             F.length(asset) >= n,
-            F.transform(F.sequence(F.lit(1), F.length(asset) - n + 1), lambda p, n=n: F.substring(asset, p, F.lit(n))),
+            F.transform(F.sequence(F.lit(1), F.length(asset) - n + 1), cut(n)),
         ).otherwise(F.array().cast("array<string>"))
         for n in lengths
     ]
