@@ -124,3 +124,52 @@ def test_versioned_table_switches_only_complete_versions(spark):
     spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.path_of(2))
     assert store.current_version() == 1
     assert store.read(spark.range(1).schema).count() == 5
+
+
+def test_statement_lines_round_trip_to_statements(spark):
+    t = tables.read_tickets(spark, SF)
+    items = parse_id_list(tables.read_search_requests(spark, SF)).where(F.col("kind") == "sr")
+    rows = statements.claim_statements_for_ids(t, items)
+    lines = statements.statement_lines(rows)
+    rebuilt = lines.groupBy("incident_ticket", "statement_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("pos", "value"))).alias("m"))
+    back = rebuilt.select(*[F.col("m")[i + 1].alias(c) for i, c in enumerate(statements.STATEMENT_COLUMNS)])
+    as_text = rows.select(*[F.col(c).cast("string").alias(c) for c in statements.STATEMENT_COLUMNS])
+    assert back.exceptAll(as_text).count() == 0 and as_text.exceptAll(back).count() == 0
+
+
+def test_posted_forms_and_records_round_trip(spark):
+    from outage_claims.sources import sinks
+
+    work = new_work_dir(spark, "test-sinks")
+    k = tables.read_corrections(spark, SF)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    (k.write.option("header", True).option("timestampNTZFormat", micros)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{work}/forms-csv"))
+    k.write.option("timestampNTZFormat", micros).json(f"{work}/forms-json")
+    for fmt in ("csv", "json"):
+        back = sinks.read_posted_forms(spark, f"{work}/forms-{fmt}", fmt, timestamp_format=micros)
+        if fmt == "csv":  # CSV cannot tell an empty field from a missing one
+            back = back.fillna("")
+            k_cmp = k.fillna("")
+        else:
+            k_cmp = k
+        assert back.exceptAll(k_cmp).count() == 0 and back.count() == k.count()
+    t = tables.read_tickets(spark, SF)
+    sinks.write_records(t, f"{work}/records")
+    sinks.write_records(t, f"{work}/records")
+    assert spark.read.schema(TICKETS).parquet(f"{work}/records").count() == 2 * t.count()
+
+
+def test_report_file_keeps_values_and_order(spark):
+    t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
+    work = new_work_dir(spark, "test-report-file")
+    rows = report.date_range_report(t, c, "2019-01-01", "2026-12-31")
+    report.write_report(rows, f"{work}/report")
+    back = (spark.read.schema(rows.schema).options(**report.CSV_OPTIONS).csv(f"{work}/report")
+            .fillna("", subset=[f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]))
+    expected = rows.fillna("", subset=[f.name for f in rows.schema.fields if f.dataType.typeName() == "string"])
+    assert back.exceptAll(expected).count() == 0 and back.count() == rows.count()
+    assert back.where(F.col("updated_by").startswith(" ")).count() > 0
+    srs = [r.sr for r in spark.read.options(**report.CSV_OPTIONS).csv(f"{work}/report").select("sr").collect()]
+    assert srs == sorted(srs)
