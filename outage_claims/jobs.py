@@ -380,3 +380,7 @@ def sr_incident_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     return graph.sr_incident_clusters(edges, new_work_dir(spark, "sr_incident_clusters"))
+
+
+def sla_breach_cost_by_region_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sla_breach_cost_by_region_month(_t(spark, tables_dir))

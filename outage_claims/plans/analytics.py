@@ -179,3 +179,19 @@ def search_miss_rate_daily(tickets: DataFrame, requests: DataFrame) -> DataFrame
         F.count(F.when(F.col("_answered").isNull(), 1)).alias("empty_requests"),
         F.count(F.when(F.col("_missing"), 1)).alias("requests_with_missing"),
     ).withColumn("miss_rate", F.col("empty_requests") / F.col("requests"))
+
+
+def sla_breach_cost_by_region_month(tickets: DataFrame) -> DataFrame:
+    """Per network region and correction month: corrected records, breached ones, penalty in euro.
+
+    Sizes the credits owed per region after correction.  Records are the
+    distinct whole rows of the real records with recalculate 'Y' and a
+    correction time; a record is breached when its corrected missed-by
+    minutes are above 0; penalty_eur sums the corrected euro penalty.
+    """
+    recs = distinct_records(tickets).where((F.col("recalculate") == "Y") & F.col("recalculated_time").isNotNull())
+    return recs.groupBy("region", tm.month_start(F.col("recalculated_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("u_tttr_mins") > 0, 1)).alias("breached"),
+        F.sum("u_sla_amnt_eur").cast(MONEY_TOTAL).alias("penalty_eur"),
+    )

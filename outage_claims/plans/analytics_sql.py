@@ -112,3 +112,9 @@ lab AS (SELECT sr_num, min(other) AS cluster_id FROM reach GROUP BY sr_num),
 sizes AS (SELECT cluster_id, count(*) AS cluster_srs FROM lab GROUP BY cluster_id),
 incs AS (SELECT l.cluster_id, count(DISTINCT e.incident_id) AS cluster_incidents FROM e JOIN lab l USING (sr_num) GROUP BY l.cluster_id)
 SELECT l.sr_num, l.cluster_id, s.cluster_srs, i.cluster_incidents FROM lab l JOIN sizes s USING (cluster_id) JOIN incs i USING (cluster_id)"""
+
+SLA_BREACH_COST_BY_REGION_MONTH_SQL = f"""
+SELECT region, {_month('recalculated_time')} AS month, count(*) AS records,
+  count(*) FILTER (WHERE u_tttr_mins > 0) AS breached, CAST(sum(u_sla_amnt_eur) AS DECIMAL(28,2)) AS penalty_eur
+FROM ({RECORDS}) WHERE recalculate = 'Y' AND recalculated_time IS NOT NULL
+GROUP BY region, {_month('recalculated_time')}"""
