@@ -146,8 +146,18 @@ def merge_into_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def unknown_incident_corrections(first_rows: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Correction rows whose incident no tickets row carries."""
-    return first_rows.join(tickets.select(F.col("incident_id").alias("inc_number")), on="inc_number", how="left_anti")
+    """Correction rows whose incident no tickets row carries.
+
+    Tickets are first reduced to the corrected incidents they carry (a semi
+    join, map-side when the corrected incidents are proven small).
+    """
+    corrected = first_rows.select("inc_number").distinct()
+    known = (
+        tickets.select(F.col("incident_id").alias("inc_number"))
+        .join(broadcast_if_small(corrected), on="inc_number", how="left_semi")
+        .distinct()
+    )
+    return first_rows.join(known, on="inc_number", how="left_anti")
 
 
 def apply_corrections(tickets: DataFrame, corrections: DataFrame) -> DataFrame:

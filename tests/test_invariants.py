@@ -173,3 +173,14 @@ def test_report_file_keeps_values_and_order(spark):
     assert back.where(F.col("updated_by").startswith(" ")).count() > 0
     srs = [r.sr for r in spark.read.options(**report.CSV_OPTIONS).csv(f"{work}/report").select("sr").collect()]
     assert srs == sorted(srs)
+
+
+def test_unknown_incidents_are_listed(spark):
+    t = R.tickets(spark, [{"sr_num": "SR1", "incident_id": "INC1"}])
+    k = R.corrections(spark, [
+        {"batch_id": 1, "seq": 1, "inc_number": "INC1", "posted_at": dt.datetime(2024, 1, 1)},
+        {"batch_id": 1, "seq": 2, "inc_number": "INC404", "posted_at": dt.datetime(2024, 1, 1)},
+    ])
+    loaded, _ = corr.load_corrections(k)
+    first = corr.first_correction_per_incident(loaded)
+    assert [r.inc_number for r in corr.unknown_incident_corrections(first, t).collect()] == ["INC404"]
