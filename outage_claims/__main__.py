@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    known[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    known[args.job](spark, args.tables_dir).write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":

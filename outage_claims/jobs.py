@@ -108,7 +108,7 @@ def load_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_product_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "load_product_catalogue")
     catalogue = _c(spark, tables_dir)
-    loading.dropped_catalogue_counts(catalogue).write.mode("overwrite").parquet(f"{work}/dropped")
+    loading.dropped_catalogue_counts(catalogue).write.parquet(f"{work}/dropped")
     return loading.usable_catalogue(catalogue)
 
 
@@ -183,7 +183,7 @@ def report_runs_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = _runs(spark, tables_dir)
     reports = report.report_runs_batch(_t(spark, tables_dir), _c(spark, tables_dir), runs)
     report.write_run_reports(reports, f"{work}/reports")
-    report.rejected_runs(runs).write.mode("overwrite").parquet(f"{work}/rejected")
+    report.rejected_runs(runs).write.parquet(f"{work}/rejected")
     return reports
 
 

@@ -45,7 +45,7 @@ def sr_components(edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS)
     reads only that flag.
     """
     spark = edges.sparkSession
-    edges.write.mode("overwrite").parquet(f"{work_dir}/edges")
+    edges.write.parquet(f"{work_dir}/edges")
     edges = spark.read.parquet(f"{work_dir}/edges")
     parents = edges.select("sr_num").distinct().withColumn("parent", F.col("sr_num"))
     for done in range(1, max_rounds + 1):
@@ -69,7 +69,7 @@ def sr_components(edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS)
         path = f"{work_dir}/parents/round={done}"
         flat.join(old, on="sr_num").select(
             "sr_num", "parent", (F.col("parent") != F.col("_old")).alias("changed")
-        ).write.mode("overwrite").parquet(path)
+        ).write.parquet(path)
         for table in kept:
             table.unpersist()
         written = spark.read.parquet(path)

@@ -35,9 +35,9 @@ def curate_tickets(tickets: DataFrame) -> DataFrame:
 
 def load_tickets(tickets: DataFrame, curated_path: str, quarantine_path: str) -> None:
     """Write the curated tickets table, and its rows with unreadable times to quarantine."""
-    curate_tickets(tickets).write.mode("overwrite").parquet(curated_path)
+    curate_tickets(tickets).write.parquet(curated_path)
     curated = tickets.sparkSession.read.parquet(curated_path)
-    curated.where(F.col("bad_time_fields") > 0).write.mode("overwrite").parquet(quarantine_path)
+    curated.where(F.col("bad_time_fields") > 0).write.parquet(quarantine_path)
 
 
 def usable_catalogue(catalogue: DataFrame) -> DataFrame:
@@ -61,5 +61,5 @@ def dropped_catalogue_counts(catalogue: DataFrame) -> DataFrame:
 def load_corrections_to(corrections: DataFrame, loaded_path: str, quarantine_path: str) -> None:
     """Write cleaned, typed correction rows and the quarantined rows with their failing field."""
     good, bad = load_corrections(corrections)
-    good.write.mode("overwrite").parquet(loaded_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(loaded_path)
+    bad.write.parquet(quarantine_path)

@@ -184,3 +184,17 @@ def test_unknown_incidents_are_listed(spark):
     loaded, _ = corr.load_corrections(k)
     first = corr.first_correction_per_incident(loaded)
     assert [r.inc_number for r in corr.unknown_incident_corrections(first, t).collect()] == ["INC404"]
+
+
+def test_batch_outputs_are_written_once(spark):
+    from outage_claims.sources.store import BatchOutputs
+
+    root = new_work_dir(spark, "test-batch-outputs")
+    out = BatchOutputs(spark, root)
+    # A crashed attempt: files without the success marker.
+    spark.range(100).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/batch_id=0/attempt=0")
+    out.write(0, spark.range(3))
+    out.write(0, spark.range(3))  # replay of the same micro-batch
+    out.write(1, spark.range(2))
+    assert sorted(r.id for r in out.read(spark.range(1).schema).collect()) == [0, 0, 1, 1, 2]

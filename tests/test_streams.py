@@ -43,8 +43,8 @@ def test_correction_pages_out_of_order_and_restart(spark):
 def test_daily_counts_with_restart(spark):
     work = new_work_dir(spark, "test-daily-stream")
     landing, k = f"{work}/landing", tables.read_corrections(spark, SF)
-    counts, result = VersionedTable(spark, f"{work}/counts"), VersionedTable(spark, f"{work}/daily")
-    run = lambda: count_corrections_daily(spark, landing, "*.parquet", counts, result, f"{work}/ckpt")
+    result = VersionedTable(spark, f"{work}/daily")
+    run = lambda: count_corrections_daily(spark, landing, "*.parquet", f"{work}/counts", result, f"{work}/ckpt")
     _land(k.where(F.col("batch_id") % 3 == 0), landing)
     run()
     _land(k.where(F.col("batch_id") % 3 != 0), landing)
