@@ -18,7 +18,7 @@ def tables_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = SparkSession.builder.master("local[4]").appName("outage-claims-tests")
+    builder = SparkSession.builder.master("local[*]").appName("outage-claims-tests")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = (
