@@ -384,3 +384,7 @@ def sr_incident_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sla_breach_cost_by_region_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.sla_breach_cost_by_region_month(_t(spark, tables_dir))
+
+
+def correction_latency_by_clerk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.correction_latency_by_clerk(_t(spark, tables_dir))

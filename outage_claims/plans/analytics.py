@@ -195,3 +195,25 @@ def sla_breach_cost_by_region_month(tickets: DataFrame) -> DataFrame:
         F.count(F.when(F.col("u_tttr_mins") > 0, 1)).alias("breached"),
         F.sum("u_sla_amnt_eur").cast(MONEY_TOTAL).alias("penalty_eur"),
     )
+
+
+def correction_latency_by_clerk(tickets: DataFrame) -> DataFrame:
+    """Per clerk and correction month: corrected records and days from ticket creation to correction.
+
+    Shows which clerks correct late and how correction backlogs age.  The
+    clerk is updated_by without surrounding spaces (stored with a leading
+    space); records are the distinct whole rows of the real records with a
+    clerk, a correction time and a readable creation time.
+    """
+    recs = distinct_records(tickets).where(F.col("updated_by").isNotNull() & F.col("recalculated_time").isNotNull())
+    created = tm.event_time(F.col("created"))
+    aged = recs.select(
+        F.trim(F.col("updated_by")).alias("clerk"),
+        tm.month_start(F.col("recalculated_time")).alias("month"),
+        (F.timestamp_diff("MICROSECOND", created, F.col("recalculated_time")) / 86_400_000_000.0).alias("_days"),
+    ).where(F.col("_days").isNotNull())
+    return aged.groupBy("clerk", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("_days").alias("avg_days"),
+        F.max("_days").alias("max_days"),
+    )

@@ -118,3 +118,10 @@ SELECT region, {_month('recalculated_time')} AS month, count(*) AS records,
   count(*) FILTER (WHERE u_tttr_mins > 0) AS breached, CAST(sum(u_sla_amnt_eur) AS DECIMAL(28,2)) AS penalty_eur
 FROM ({RECORDS}) WHERE recalculate = 'Y' AND recalculated_time IS NOT NULL
 GROUP BY region, {_month('recalculated_time')}"""
+
+CORRECTION_LATENCY_BY_CLERK_SQL = f"""
+SELECT clerk, month, count(*) AS records, avg(days) AS avg_days, max(days) AS max_days FROM (
+  SELECT trim(updated_by, ' ') AS clerk, {_month('recalculated_time')} AS month,
+    (epoch_us(recalculated_time) - epoch_us({q.event_time('created')})) / 86400000000.0 AS days
+  FROM ({RECORDS}) WHERE updated_by IS NOT NULL AND recalculated_time IS NOT NULL
+) WHERE days IS NOT NULL GROUP BY clerk, month"""
