@@ -126,17 +126,21 @@ def longest_product_match(tickets: DataFrame, catalogue: DataFrame) -> DataFrame
     return best.select("sr_num", "incident_id", "product", "asset_description")
 
 
-def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset_description") -> DataFrame:
+def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset_description",
+                   upper_case: bool = False) -> DataFrame:
     """Rows with ``product``: the longest product their asset text names (null when none).
 
-    Equal lengths go to the first product text by code point.  A record's
-    label depends only on its asset text, so labels are found once per
-    distinct text and joined back -- repeated rows stay repeated and no row
-    identity is needed.  The label table is broadcast when proven small.
+    Equal lengths go to the first product text by code point; with
+    ``upper_case`` the label is the upper-case name and ties go to the first
+    upper-case text.  A record's label depends only on its asset text, so
+    labels are found once per distinct text and joined back -- repeated rows
+    stay repeated and no row identity is needed.  The label table is
+    broadcast when proven small.
     """
     assets = rows.select(F.col(asset_col).alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
     pairs = product_pairs(assets, catalogue, asset_col="_asset")
-    rank = F.struct((-F.length("product")).alias("_neg_length"), F.col("product").alias("_product"))
+    name = F.upper("product") if upper_case else F.col("product")
+    rank = F.struct((-F.length("product")).alias("_neg_length"), name.alias("_product"))
     labels = (
         pairs.where(F.col("product").isNotNull())
         .groupBy("_asset")

@@ -15,10 +15,9 @@ from outage_claims.functions import times as tm
 from outage_claims.functions.text import NO_PRODUCT
 from outage_claims.operators.corrections import clean_text
 from outage_claims.operators.idlists import parse_id_list, select_per_request
-from outage_claims.operators.match import product_pairs
+from outage_claims.operators.match import label_by_asset
 from outage_claims.operators.records import distinct_records, exclude_placeholders
 from outage_claims.operators.requests import missing_sr_items
-from outage_claims.sources.schemas import TICKET_COLUMNS
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -55,15 +54,14 @@ def top_accounts_by_penalty(tickets: DataFrame, n: int = 50) -> DataFrame:
 def breach_rate_by_product_month(tickets: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per (product label, creation month): records, breached, breach_rate.
 
-    One aggregation both makes the records distinct and picks each record's
-    label: the longest matching product in upper case, ties to the first
-    upper-case text, 'NA' when nothing matches.
+    Records are made distinct first (a hash aggregate that collapses copies
+    map-side); each distinct asset text is then labelled once -- the longest
+    matching product in upper case, ties to the first upper-case text, 'NA'
+    when nothing matches -- and the labels are joined back.
     """
-    pairs = product_pairs(exclude_placeholders(tickets), catalogue)
-    label = F.struct((-F.coalesce(F.length("product"), F.lit(0))).alias("n"), F.upper("product").alias("p"))
-    recs = pairs.groupBy(*TICKET_COLUMNS).agg(F.min(label).alias("_best"))
+    recs = label_by_asset(distinct_records(tickets), catalogue, upper_case=True)
     labelled = recs.select(
-        F.coalesce(F.col("_best.p"), F.lit(NO_PRODUCT)).alias("product"),
+        F.coalesce(F.col("product"), F.lit(NO_PRODUCT)).alias("product"),
         _created_month().alias("month"),
         "tttr_mins",
     ).where(F.col("month").isNotNull())
