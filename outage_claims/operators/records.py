@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outage_claims.functions.text import is_real_record
 from outage_claims.sources.schemas import TICKET_COLUMNS
@@ -28,13 +27,3 @@ def distinct_records(tickets: DataFrame) -> DataFrame:
     """
     return exclude_placeholders(tickets).select(*TICKET_COLUMNS).distinct()
 
-
-def recalculated_on_or_between(start_date, end_date):
-    """Predicate: recalculated_time's calendar date within [start, end].
-
-    Written as a half-open timestamp range so that Parquet can skip row
-    groups by their min/max statistics.
-    """
-    start_ts = F.to_timestamp_ntz(F.to_date(start_date) if not hasattr(start_date, "alias") else start_date)
-    end_ts = F.to_timestamp_ntz(F.date_add(end_date if hasattr(end_date, "alias") else F.to_date(F.lit(end_date)), 1))
-    return (F.col("recalculated_time") >= start_ts) & (F.col("recalculated_time") < end_ts)

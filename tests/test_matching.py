@@ -1,6 +1,5 @@
 """Product matching on hand-made rows, and the two plans agreeing."""
 
-from pyspark.sql import functions as F
 
 from outage_claims.operators import match
 from outage_claims.plans import audits
