@@ -28,7 +28,8 @@ def test_correction_pages_out_of_order_and_restart(spark):
     work = new_work_dir(spark, "test-corrections-stream")
     landing, k = f"{work}/landing", tables.read_corrections(spark, SF)
     state = VersionedTable(spark, f"{work}/state")
-    run = lambda: upsert_correction_stream(spark, landing, "*.parquet", state, f"{work}/quarantine", f"{work}/ckpt")
+    run = lambda: upsert_correction_stream(spark, landing, "*.parquet", state, f"{work}/quarantine", f"{work}/ckpt",
+                                           files_per_trigger=1)
     # Newest pages land first; older pages arrive later, one page split over two files.
     _land(k.where(F.col("batch_id") > 40), landing)
     run()
@@ -44,7 +45,8 @@ def test_daily_counts_with_restart(spark):
     work = new_work_dir(spark, "test-daily-stream")
     landing, k = f"{work}/landing", tables.read_corrections(spark, SF)
     result = VersionedTable(spark, f"{work}/daily")
-    run = lambda: count_corrections_daily(spark, landing, "*.parquet", f"{work}/counts", result, f"{work}/ckpt")
+    run = lambda: count_corrections_daily(spark, landing, "*.parquet", f"{work}/counts", result, f"{work}/ckpt",
+                                          files_per_trigger=1)
     _land(k.where(F.col("batch_id") % 3 == 0), landing)
     run()
     _land(k.where(F.col("batch_id") % 3 != 0), landing)
@@ -59,7 +61,8 @@ def test_search_requests_answered_once(spark):
     work = new_work_dir(spark, "test-search-stream")
     landing = f"{work}/landing"
     reqs, t, c = (tables.read_search_requests(spark, SF), tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF))
-    run = lambda: answer_search_requests(spark, landing, "*.parquet", t, c, f"{work}/answers", f"{work}/ckpt")
+    run = lambda: answer_search_requests(spark, landing, "*.parquet", t, c, f"{work}/answers", f"{work}/ckpt",
+                                         files_per_trigger=1)
     _land(reqs.where(F.col("request_id") % 2 == 0), landing)
     run()
     _land(reqs.where(F.col("request_id") % 2 == 1), landing)
@@ -72,7 +75,8 @@ def test_ticket_enrichment_with_restart(spark):
     work = new_work_dir(spark, "test-enrich-stream")
     landing = f"{work}/landing"
     t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
-    run = lambda: enrich_ticket_stream(spark, landing, "*.parquet", c, f"{work}/curated", f"{work}/ckpt")
+    run = lambda: enrich_ticket_stream(spark, landing, "*.parquet", c, f"{work}/curated", f"{work}/ckpt",
+                                       files_per_trigger=1)
     _land(t.where(F.col("mttr_mins") % 2 == 0), landing)
     run()
     _land(t.where((F.col("mttr_mins") % 2 != 0) | F.col("mttr_mins").isNull()), landing)
