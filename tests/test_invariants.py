@@ -198,3 +198,29 @@ def test_batch_outputs_are_written_once(spark):
     out.write(0, spark.range(3))  # replay of the same micro-batch
     out.write(1, spark.range(2))
     assert sorted(r.id for r in out.read(spark.range(1).schema).collect()) == [0, 0, 1, 1, 2]
+
+
+def test_runs_at_month_edges_match_brute_force(spark):
+    from outage_claims.operators.dates import rows_per_run
+    from outage_claims.sources.schemas import REPORT_RUNS
+
+    stamps = [dt.datetime(2020, 2, 29, 23, 59, 59), dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 1, 0, 0, 1),
+              dt.datetime(2024, 2, 29, 12), dt.datetime(2024, 3, 1), None]
+    t = R.tickets(spark, [{"sr_num": f"SR{i}", "incident_id": "INC", "recalculated_time": s} for i, s in enumerate(stamps)])
+    # Made-up report runs: month edges, a leap day, a long range, reversed, impossible and malformed dates.
+    runs = [(1, "2024-01-31", "2024-02-01"), (2, "2020-02-29", "2024-02-29"), (3, "2024-03-01", "2024-02-01"),
+            (4, "2024-02-30", "2024-03-01"), (5, "2024/01/01", "2024-12-31"), (6, "", "2024-12-31"),
+            (7, "2024-02-29", "2024-02-29")]
+    df = R.table(spark, REPORT_RUNS, [{"run_id": r, "requested_at": dt.datetime(2024, 1, 1), "user_name": "u",
+                                       "start_date": s, "end_date": e} for r, s, e in runs])
+    got = sorted((r.run_id, r.sr_num) for r in rows_per_run(t, df).collect())
+    expected = []
+    for run_id, s, e in runs:
+        try:
+            lo, hi = dt.date.fromisoformat(s), dt.date.fromisoformat(e)
+        except ValueError:
+            continue
+        if "/" in s or lo > hi:
+            continue
+        expected += [(run_id, f"SR{i}") for i, ts in enumerate(stamps) if ts is not None and lo <= ts.date() <= hi]
+    assert got == sorted(expected)
