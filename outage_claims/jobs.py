@@ -218,17 +218,21 @@ def claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_statement_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements written once to the work folder, then their lines written grouped per incident."""
     work = new_work_dir(spark, "claim_statement_lines")
-    lines = statements.statement_lines(claim_statements_job(spark, tables_dir))
+    claim_statements_job(spark, tables_dir).write.parquet(f"{work}/statements")
+    lines = statements.statement_lines(spark.read.parquet(f"{work}/statements"))
     statements.write_statement_lines(lines, f"{work}/lines")
     return spark.read.parquet(f"{work}/lines")
 
 
 def batch_claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements of every request written once, then their lines grouped per request and incident."""
     work = new_work_dir(spark, "batch_claim_statements")
-    rows = statements.batch_claim_statements(_t(spark, tables_dir), _r(spark, tables_dir))
-    lines = statements.statement_lines(rows, lead=["request_id"])
-    statements.write_statement_lines(lines, f"{work}/lines", lead=["request_id"])
+    statements.batch_claim_statements(_t(spark, tables_dir), _r(spark, tables_dir)).write.parquet(f"{work}/statements")
+    rows = spark.read.parquet(f"{work}/statements")
+    statements.write_statement_lines(statements.statement_lines(rows, lead=["request_id"]), f"{work}/lines",
+                                     lead=["request_id"])
     return rows
 
 
