@@ -31,8 +31,6 @@ EVENT_TIME_FRAC_SHAPE = EVENT_TIME_SHAPE + r"\.[0-9]{6}$"
 # Two-digit years from this value up belong to the 1900s, below it to the 2000s.
 CENTURY_PIVOT = 50
 
-DISPLAY_FORMAT = "dd-MM-yy HH:mm:ss"
-ISO_MINUTE_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
 def _month_map() -> Column:
@@ -75,14 +73,23 @@ def is_unreadable(text: Column) -> Column:
     return text.isNotNull() & event_time(text).isNull()
 
 
+# Texts are built from the date and time fields rather than with date_format,
+# which would pass a wall-clock time through the session time zone (and shift
+# times that fall in a daylight-saving gap).
+
 def display_text(ts: Column) -> Column:
     """Timestamp as display text ``DD-MM-YY HH24:MI:SS``."""
-    return F.date_format(ts, DISPLAY_FORMAT)
+    return F.when(ts.isNotNull(), F.format_string(
+        "%02d-%02d-%02d %02d:%02d:%02d",
+        F.dayofmonth(ts), F.month(ts), F.pmod(F.year(ts), F.lit(100)), F.hour(ts), F.minute(ts), F.second(ts),
+    ))
 
 
 def iso_minute_text(ts: Column) -> Column:
     """Timestamp as ISO minute text ``YYYY-MM-DDTHH24:MI`` (seconds dropped)."""
-    return F.date_format(ts, ISO_MINUTE_FORMAT)
+    return F.when(ts.isNotNull(), F.format_string(
+        "%04d-%02d-%02dT%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+    ))
 
 
 def resolution_text(restored: Column, resolved: Column, closed: Column) -> Column:

@@ -224,3 +224,15 @@ def test_runs_at_month_edges_match_brute_force(spark):
             continue
         expected += [(run_id, f"SR{i}") for i, ts in enumerate(stamps) if ts is not None and lo <= ts.date() <= hi]
     assert got == sorted(expected)
+
+
+def test_date_range_does_not_depend_on_session_time_zone(spark):
+    t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
+    utc = report.date_range_report(t, c, "2023-03-01", "2023-10-31").collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = report.date_range_report(t, c, "2023-03-01", "2023-10-31").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(map(tuple, utc), key=str) == sorted(map(tuple, other), key=str)

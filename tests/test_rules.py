@@ -125,3 +125,16 @@ def test_correction_cleaning_and_quarantine(spark):
         (2, None, "  ", Decimal("576.00"), Decimal("10.01"), 12, -5, None, None),
     ]
     assert [(r["seq"], r["failing_field"]) for r in bad.collect()] == [(3, "tttr_mins")]
+
+
+def test_texts_do_not_depend_on_session_time_zone(spark):
+    # A wall-clock time inside the spring-forward gap of Los Angeles (made up for the test).
+    values = ["12-MAR-23 02.30.00.000000", "05-NOV-23 01.30.00.000000"]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = _one(spark, F.struct(tm.display_text(tm.event_time(F.col("v"))),
+                                   tm.iso_minute_text(tm.event_time(F.col("v")))), values)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [tuple(r) for r in got] == [("12-03-23 02:30:00", "2023-03-12T02:30"), ("05-11-23 01:30:00", "2023-11-05T01:30")]
