@@ -76,19 +76,23 @@ def select_by_id_lists(rows: DataFrame, sr_ids: list[str], inc_ids: list[str]) -
     return rows.where(cond)
 
 
-def select_per_request(rows: DataFrame, items: DataFrame) -> DataFrame:
+def select_per_request(rows: DataFrame, items: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per request, the rows it selects: incident in its 'inc' items or SR in its 'sr' items.
 
-    One output row per (request, selected row), with ``request_id`` added.
-    Built as two equi-joins -- on sr_num and on incident_id -- whose union
-    keeps a row only once per request: the incident side drops rows that the
-    same request already selects by SR.  Repeated items are made distinct
-    first so they cannot multiply rows.
+    One output row per (request, selected row), with ``request_id`` (and the
+    item columns named in ``carry``, which must depend on the request only)
+    added.  Built as two equi-joins -- on sr_num and on incident_id -- whose
+    union keeps a row only once per request: the incident side drops rows
+    that the same request already selects by SR.  Repeated items are made
+    distinct first so they cannot multiply rows.
     """
-    sr_items = items.where(F.col("kind") == SR).select("request_id", F.col("item").alias("sr_num")).distinct()
-    inc_items = items.where(F.col("kind") == INC).select("request_id", F.col("item").alias("incident_id")).distinct()
+    carry = list(carry or [])
+    sr_items = items.where(F.col("kind") == SR).select(
+        "request_id", *carry, F.col("item").alias("sr_num")).distinct()
+    inc_items = items.where(F.col("kind") == INC).select(
+        "request_id", *carry, F.col("item").alias("incident_id")).distinct()
     by_sr = rows.join(sr_items, on="sr_num", how="inner")
     by_inc = rows.join(inc_items, on="incident_id", how="inner").join(
-        sr_items, on=["request_id", "sr_num"], how="left_anti"
+        sr_items.select("request_id", "sr_num"), on=["request_id", "sr_num"], how="left_anti"
     )
     return by_sr.unionByName(by_inc)
