@@ -73,23 +73,28 @@ def is_unreadable(text: Column) -> Column:
     return text.isNotNull() & event_time(text).isNull()
 
 
-# Texts are built from the date and time fields rather than with date_format,
-# which would pass a wall-clock time through the session time zone (and shift
-# times that fall in a daylight-saving gap).
+# Texts are cut from the wall-clock string of the timestamp_ntz
+# (``yyyy-MM-dd HH:mm:ss[.ffffff]``), which involves no time zone; date_format
+# would pass the time through the session time zone and shift times that fall
+# in a daylight-saving gap.
+
+def _wall_clock(ts: Column) -> Column:
+    return ts.cast("timestamp_ntz").cast("string")
+
 
 def display_text(ts: Column) -> Column:
     """Timestamp as display text ``DD-MM-YY HH24:MI:SS``."""
-    return F.when(ts.isNotNull(), F.format_string(
-        "%02d-%02d-%02d %02d:%02d:%02d",
-        F.dayofmonth(ts), F.month(ts), F.pmod(F.year(ts), F.lit(100)), F.hour(ts), F.minute(ts), F.second(ts),
-    ))
+    s = _wall_clock(ts)
+    return F.concat(
+        F.substring(s, 9, 2), F.lit("-"), F.substring(s, 6, 2), F.lit("-"), F.substring(s, 3, 2),
+        F.lit(" "), F.substring(s, 12, 8),
+    )
 
 
 def iso_minute_text(ts: Column) -> Column:
     """Timestamp as ISO minute text ``YYYY-MM-DDTHH24:MI`` (seconds dropped)."""
-    return F.when(ts.isNotNull(), F.format_string(
-        "%04d-%02d-%02dT%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-    ))
+    s = _wall_clock(ts)
+    return F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 5))
 
 
 def resolution_text(restored: Column, resolved: Column, closed: Column) -> Column:
