@@ -139,3 +139,20 @@ def display_time_value(text: Column) -> Column:
         hours=_field(text, 10), mins=_field(text, 13), secs=_field(text, 16),
     )
     return F.when(text.rlike(DISPLAY_SHAPE) & (_field(text, 16) < 60), ts)
+
+
+# Columns holding the parsed times of a tickets row, added once by
+# ``with_parsed_times`` so that texts built from them do not parse again.
+CREATED_TS = "_created_ts"
+CREATED_US = "_created_us"
+RESOLVED_TS = "_resolved_ts"
+
+
+def with_parsed_times(df):
+    """``df`` with the creation time (second and microsecond) and resolution time parsed once."""
+    return df.select(
+        "*",
+        event_time(F.col("created")).alias(CREATED_TS),
+        event_time_frac(F.col("created")).alias(CREATED_US),
+        resolved_ts().alias(RESOLVED_TS),
+    )

@@ -22,7 +22,7 @@ def parse_event_time_frac(tickets: DataFrame) -> DataFrame:
 
 
 def display_time(tickets: DataFrame) -> DataFrame:
-    return tickets.select("created", tm.display_text(tm.event_time(F.col("created"))).alias("created_display"))
+    return tm.with_parsed_times(tickets).select("created", tm.display_text(F.col(tm.CREATED_TS)).alias("created_display"))
 
 
 def resolved_time(tickets: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def resolved_time_iso(tickets: DataFrame) -> DataFrame:
 
 
 def resolved_time_effective(tickets: DataFrame) -> DataFrame:
-    return tickets.select(
+    return tm.with_parsed_times(tickets).select(
         "u_resolved_time",
-        tm.effective_resolved_text(F.col("u_resolved_time"), tm.resolved_ts()).alias("effective_resolved"),
+        tm.effective_resolved_text(F.col("u_resolved_time"), F.col(tm.RESOLVED_TS)).alias("effective_resolved"),
     )
 
 
