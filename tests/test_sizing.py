@@ -1,0 +1,25 @@
+"""The broadcast guard: a side is hinted for broadcast only when proven small."""
+
+from outage_claims.operators.sizing import broadcast_if_small, has_at_most
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bound_is_exact(spark):
+    ten = spark.range(10)
+    assert has_at_most(ten, 10) and not has_at_most(ten, 9)
+    assert has_at_most(spark.range(0), 0)
+
+
+def test_hint_only_when_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big, small = spark.range(1000), spark.range(5).withColumnRenamed("id", "k")
+        hinted = big.join(broadcast_if_small(small, bound=10), big["id"] == small["k"])
+        plain = big.join(broadcast_if_small(small, bound=4), big["id"] == small["k"])
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
