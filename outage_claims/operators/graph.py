@@ -1,22 +1,15 @@
-"""Connected components of the bipartite SR-incident graph.
+"""Connected components of a graph given as a table of links.
 
-Nodes are SRs and incidents; each record links its SR and its incident.
-Components are found with a parent forest over the SRs (hook and
-shortcut, in the manner of Shiloach and Vishkin): every SR points to a
-parent with a smaller or equal id, initially itself.  One round:
+The graph is contracted until no link is left.  In each round every node
+adopts the neighbour (or itself) that comes first in an order drawn anew for
+that round; links are rewritten to the adopted nodes, and links that now join
+a node to itself, or repeat, disappear.  About half of the linked nodes vanish
+per round even in long chains, so the tables shrink quickly and the work of
+all rounds together stays in proportion to the input.  Afterwards the
+adoptions are followed back, last round first.
 
-1. hook: each incident finds the smallest parent among its SRs, and every
-   tree root adjacent to that incident (through one of its SRs) adopts it as
-   parent when it is smaller;
-2. shortcut: parents are replaced by their parents' parents twice
-   (four hops), flattening the trees.
-
-Parents only ever move to smaller SRs of the same component, so rounds
-stop; when nothing changes every SR points at the smallest SR of its
-component.  Trees merge along whole chains of roots in one round, so the
-number of rounds stays small even for long, thin components.  Each round's
-parents are written to the shared work folder and read back, so every round
-starts from a short plan and a lost executor costs at most one round.
+Each round's tables are checkpointed in the shared folder, so plans stay short
+and a lost executor costs no earlier round.
 """
 
 from __future__ import annotations
@@ -24,70 +17,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-JUMPS_PER_ROUND = 2
-
-
-def _jump(parents: DataFrame) -> DataFrame:
-    """Parent of the parent (parents: sr_num, parent)."""
-    up = parents.select(F.col("sr_num").alias("parent"), F.col("parent").alias("_grand"))
-    return parents.join(up, on="parent", how="left").select(
-        "sr_num", F.coalesce(F.col("_grand"), F.col("parent")).alias("parent")
-    )
+from outage_claims.session import shared_dir
 
 
-def sr_components(edges: DataFrame, work_dir: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per SR (column sr_num), the smallest SR of its component (column label).
+def connected_components(links: DataFrame) -> DataFrame:
+    """Per linked node (column node), the smallest node of its component (column component).
 
-    ``edges``: distinct (sr_num, incident_id) pairs without nulls; written
-    under ``work_dir`` (a folder every executor can reach) with each round's
-    parents.  Each parent row carries whether it changed, so the stop test
-    reads only that flag.
+    ``links`` has two columns of one type; direction, repeats and links of a
+    node to itself do not matter, and links with a null end are ignored.
+    Nodes without any link to another node may be missing from the result.
     """
-    spark = edges.sparkSession
-    edges.write.parquet(f"{work_dir}/edges")
-    edges = spark.read.parquet(f"{work_dir}/edges")
-    parents = edges.select("sr_num").distinct().withColumn("parent", F.col("sr_num"))
-    for done in range(1, max_rounds + 1):
-        linked = edges.join(parents, on="sr_num")
-        smallest = linked.groupBy("incident_id").agg(F.min("parent").alias("_offer"))
-        offers = (
-            linked.join(smallest, on="incident_id")
-            .where(F.col("_offer") < F.col("parent"))
-            .groupBy(F.col("parent").alias("sr_num")).agg(F.min("_offer").alias("_offer"))
+    shared_dir(links.sparkSession)
+    left, right = links.columns
+    links = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b")
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    adoptions = []
+    while not links.isEmpty():
+        rank = F.xxhash64("b", F.lit(len(adoptions)))
+        ends = links.union(links.select("b", "a"))
+        first = ends.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(rank.alias("rank"), "b"))["b"].alias("near"))
+        own, near = (F.struct(F.xxhash64(c, F.lit(len(adoptions))), c) for c in ("node", "near"))
+        adopted = first.select("node", F.when(own < near, F.col("node")).otherwise(F.col("near")).alias("to")).checkpoint()
+        adoptions.append(adopted)
+        links = (
+            links.join(adopted.toDF("a", "a_to"), on="a").join(adopted.toDF("b", "b_to"), on="b")
+            .where("a_to != b_to")
+            .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
+            .distinct().checkpoint()
         )
-        hooked = parents.join(offers, on="sr_num", how="left").select(
-            "sr_num", F.least(F.col("parent"), F.coalesce(F.col("_offer"), F.col("parent"))).alias("parent")
-        )
-        # Each jump joins a table with itself; keeping it cached stops the
-        # chain from recomputing its input twice per step.
-        kept = [hooked.persist()]
-        for _ in range(JUMPS_PER_ROUND):
-            kept.append(_jump(kept[-1]).persist())
-        flat = kept[-1]
-        old = parents.select("sr_num", F.col("parent").alias("_old"))
-        path = f"{work_dir}/parents/round={done}"
-        flat.join(old, on="sr_num").select(
-            "sr_num", "parent", (F.col("parent") != F.col("_old")).alias("changed")
-        ).write.parquet(path)
-        for table in kept:
-            table.unpersist()
-        written = spark.read.parquet(path)
-        parents = written.select("sr_num", "parent")
-        if written.where(F.col("changed")).limit(1).count() == 0:
-            return parents.withColumnRenamed("parent", "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    if not adoptions:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = adoptions.pop()
+    while adoptions:
+        later = roots.toDF("to", "root")
+        roots = adoptions.pop().join(later, on="to", how="left").select(
+            "node", F.coalesce("root", "to").alias("to")).checkpoint()
+    smallest = roots.groupBy("to").agg(F.min("node").alias("component"))
+    return roots.join(smallest, on="to").select("node", "component")
+
 
+def sr_incident_clusters(edges: DataFrame) -> DataFrame:
+    """Per SR: its cluster (smallest SR) and the numbers of SRs and incidents in the cluster.
 
-def sr_incident_clusters(edges: DataFrame, work_dir: str) -> DataFrame:
-    """Per SR: its cluster (smallest SR) and the numbers of SRs and incidents in the cluster."""
-    labels = sr_components(edges, work_dir).withColumnRenamed("label", "cluster_id")
-    edges = edges.sparkSession.read.parquet(f"{work_dir}/edges")
-    srs = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_srs"))
-    incs = (
-        edges.join(labels, on="sr_num").select("cluster_id", "incident_id").distinct()
+    ``edges``: distinct (sr_num, incident_id) pairs without nulls.  Every SR of
+    an incident is linked to the incident's smallest SR, which joins the same
+    SRs as linking all pairs would.
+    """
+    smallest = edges.groupBy("incident_id").agg(F.min("sr_num").alias("first_sr"))
+    labels = connected_components(edges.join(smallest, on="incident_id").select("sr_num", "first_sr"))
+    clustered = edges.join(labels.withColumnRenamed("node", "sr_num"), on="sr_num", how="left").select(
+        "sr_num", "incident_id", F.coalesce("component", "sr_num").alias("cluster_id"))
+    srs = clustered.select("cluster_id", "sr_num").distinct()
+    sizes = srs.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_srs"))
+    incidents = (
+        clustered.select("cluster_id", "incident_id").distinct()
         .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_incidents"))
     )
-    return labels.join(srs, on="cluster_id").join(incs, on="cluster_id").select(
+    return srs.join(sizes, on="cluster_id").join(incidents, on="cluster_id").select(
         "sr_num", "cluster_id", "cluster_srs", "cluster_incidents"
     )
