@@ -36,9 +36,9 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from outage_claims.llm.suffix_array import suffix_array
+from outage_claims.llm.text import compressed
 from outage_claims.session import new_work_dir
 
 LENGTH = 400
@@ -130,18 +130,11 @@ def _stretches(rows: DataFrame, length: int, anchor: int) -> DataFrame:
         found, f"id {_id_type(rows)}, sum long, anchor long, content long, start int, size int, at int")
 
 
-@F.pandas_udf(BinaryType())
-def _pack(texts: pd.Series) -> pd.Series:
-    """Texts for a shuffle, compressed."""
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return texts.map(lambda t: pack(t.encode("utf-8", "surrogatepass")))
-
-
 def _with_bytes(rows: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     """``stretches`` (id, sum, anchor, single, start, size, at) with their bytes."""
     names = ["anchor", "single", "start", "size", "at"]
     wanted = stretches.groupBy("id", "sum").agg(F.collect_list(F.struct(*names)).alias("wanted"))
-    packed = rows.withColumn("text", _pack("text")).withColumnsRenamed({"id": "text_id", "sum": "text_sum"})
+    packed = rows.withColumn("text", compressed("text")).withColumnsRenamed({"id": "text_id", "sum": "text_sum"})
     joined = packed.join(wanted, on=F.expr("id <=> text_id AND sum = text_sum")).select("id", "sum", "text", "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +309,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", leng
     content = F.coalesce(docs[text], F.lit(""))
     others = F.struct(*(docs[c] for c in docs.columns if c != text))
     rows = docs.select(others.alias("row"), docs[id].alias("text_id"), F.crc32(content.cast("binary")).alias("text_sum"),
-                       _pack(content).alias("packed"))
+                       compressed(content).alias("packed"))
     runs = _repeats(_keyed(docs, text, id), length, anchor)
     return rows.join(runs, on=F.expr("id <=> text_id AND sum = text_sum"), how="left").select(
         "row", _cutter(length)("packed", "runs").alias("kept"))

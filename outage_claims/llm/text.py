@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import string
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+
+@F.pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Texts as compressed UTF-8, to move less in a shuffle; null counts as empty."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return texts.map(lambda t: pack((t or "").encode("utf-8", "surrogatepass")))
 
 
 def ascii_lower(text: Column) -> Column:
