@@ -44,7 +44,7 @@ RARE_CLASSES = 64
 TRAINING_TEXTS = 1_500
 STEPS = 16
 EPOCHS = 2
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 20 << 20
 END = b""  # no word is empty
 
 _COMMON_CLASSES = FREQUENT // CLASS_WORDS
@@ -88,9 +88,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log of each row's chance at column ``at``, and the rows' chances not yet divided by their sum.
+
+    States lie between -1 and 1, so the sums stay small enough without a shift.
+    """
+    chances = np.exp(x)
+    return x[np.arange(len(at)), at] - np.log(chances.sum(axis=1)), chances
 
 
 class GatedNetwork:
@@ -123,27 +127,25 @@ class GatedNetwork:
         """
         w = self.weights
         klass = np.where(targets < FREQUENT, targets // CLASS_WORDS, targets - FREQUENT + _COMMON_CLASSES)
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        rows = np.arange(len(targets))
-        out = logs[rows, klass]
+        out, chances = _softmax(states @ w["class"] + w["class_bias"], klass)
         back = None
         if gradient is not None:
-            error = np.exp(logs)
-            error[rows, klass] -= 1
+            error = chances / chances.sum(axis=1, keepdims=True)
+            error[np.arange(len(targets)), klass] -= 1
             gradient["class"] += states.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ w["class"].T
-        order = np.argsort(klass, kind="stable")
+        order = np.argsort(klass.astype(np.uint8), kind="stable")
         edges = np.searchsorted(klass[order], np.arange(_COMMON_CLASSES + 1))
         for k in range(_COMMON_CLASSES):
             own = order[edges[k] : edges[k + 1]]
             if not len(own):
                 continue
-            inside = _log_softmax(states[own] @ w["word"][k] + w["word_bias"][k])
             at = targets[own] % CLASS_WORDS
-            out[own] += inside[np.arange(len(own)), at]
+            inside, chances = _softmax(states[own] @ w["word"][k] + w["word_bias"][k], at)
+            out[own] += inside
             if gradient is not None:
-                error = np.exp(inside)
+                error = chances / chances.sum(axis=1, keepdims=True)
                 error[np.arange(len(own)), at] -= 1
                 gradient["word"][k] += states[own].T @ error
                 gradient["word_bias"][k] += error.sum(axis=0)
@@ -310,19 +312,24 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str =
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         vocabulary, network = model.value
-        of = dict(zip(known["word"].to_pylist(), known["c"].to_pylist()))
         unpack = zstandard.ZstdDecompressor().decompress
-        start = vocabulary.common.get(END, FREQUENT + rare_class(END))
         tokens = [words(unpack(t.as_py())) for t in texts["text"]]
-        times = [np.array([of.get(w, 0) for w in t], np.int64) for t in tokens]
-        symbols = [vocabulary.symbols(t) for t in tokens]
-        logs = network.score(symbols, start) if tokens else np.zeros(0)
-        logs += [vocabulary.log_shares(c, s).sum() for c, s in zip(times, symbols)]
-        base = [float(np.log10((c + 1) / (n + v + 1)).sum()) for c in times]
+        own = known["word"].to_pylist()
+        place = dict(zip(own, range(len(own))))
+        new = {w for t in tokens for w in t}.difference(place)
+        place |= zip(new, range(len(own), len(own) + len(new)))
+        counts = np.zeros(len(place), np.int64)
+        counts[: len(own)] = known["c"].to_numpy()
+        symbols = vocabulary.symbols(list(place))
+        shares, bases = vocabulary.log_shares(counts, symbols), np.log10((counts + 1) / (n + v + 1))
+        at = [np.fromiter(map(place.__getitem__, t), np.int32, len(t)) for t in tokens]
+        start = vocabulary.common.get(END, FREQUENT + rare_class(END))
+        logs = network.score([symbols[k] for k in at], start) if tokens else np.zeros(0)
+        logs += [shares[k].sum() for k in at]
         return pa.table({
             "id": texts["id"], "n_tokens": pa.array(map(len, tokens), pa.int64()),
-            "n_known": pa.array([int((c > 0).sum()) for c in times], pa.int64()),
-            "train_tokens": pa.array([n] * len(tokens), pa.int64()), "base_score": pa.array(base, pa.float64()),
+            "n_known": pa.array([int((counts[k] > 0).sum()) for k in at], pa.int64()),
+            "train_tokens": pa.array([n] * len(tokens), pa.int64()), "base_score": pa.array([float(bases[k].sum()) for k in at], pa.float64()),
             "score": pa.array(logs / np.log(10), pa.float64())})
 
     known = own.select("block", "word").join(counts, on="word")
