@@ -26,7 +26,7 @@ MONTH_NUMBERS = {
 
 # Shape of the 18 characters the event-time rule reads, and of a whole text with fraction.
 EVENT_TIME_SHAPE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2} [0-9]{2}\.[0-9]{2}\.[0-9]{2}"
-EVENT_TIME_FRAC_SHAPE = EVENT_TIME_SHAPE + r"\.[0-9]{6}$"
+EVENT_TIME_FRAC_SHAPE = EVENT_TIME_SHAPE + r"\.[0-9]{6}\z"
 
 # Two-digit years from this value up belong to the 1900s, below it to the 2000s.
 CENTURY_PIVOT = 50
@@ -38,7 +38,7 @@ def _month_map() -> Column:
 
 
 def _field(text: Column, pos: int, length: int = 2) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _assemble(text: Column, shape: str, seconds: Column) -> Column:
@@ -64,7 +64,7 @@ def event_time_frac(text: Column) -> Column:
     The whole text must be exactly ``DD-MON-YY HH24.MI.SS.FFFFFF``; leading or
     trailing characters make it null.
     """
-    seconds = F.concat(F.substring(text, 17, 2), F.lit("."), F.substring(text, 20, 6)).cast("decimal(8,6)")
+    seconds = F.concat(F.substring(text, 17, 2), F.lit("."), F.substring(text, 20, 6)).try_cast("decimal(8,6)")
     return _assemble(text, EVENT_TIME_FRAC_SHAPE, seconds)
 
 
@@ -127,7 +127,7 @@ def month_start(ts: Column) -> Column:
 
 
 # Shape of a display text DD-MM-YY HH24:MI:SS, as stored for corrected resolution times.
-DISPLAY_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DISPLAY_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def display_time_value(text: Column) -> Column:

@@ -183,9 +183,11 @@ def report_runs_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "report_runs_batch")
     runs = _runs(spark, tables_dir)
     reports = report.report_runs_batch(_t(spark, tables_dir), _c(spark, tables_dir), runs)
-    report.write_run_reports(reports, f"{work}/reports")
+    reports.write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    report.write_run_reports(rows, f"{work}/reports")
     report.rejected_runs(runs).write.parquet(f"{work}/rejected")
-    return reports
+    return rows
 
 
 def date_range_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,17 +205,15 @@ def date_range_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = bounds["s"].isoformat() if bounds["s"] else ""
     end = bounds["e"].isoformat() if bounds["e"] else ""
     work = new_work_dir(spark, "date_range_report")
-    rows = report.date_range_report(_t(spark, tables_dir), _c(spark, tables_dir), start, end)
+    report.date_range_report(_t(spark, tables_dir), _c(spark, tables_dir), start, end).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
     report.write_report(rows, f"{work}/report")
     return rows
 
 
 def claim_statements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statements for the id lists of all requests taken together (SR items when any, else incidents)."""
-    items = idlists.parse_id_list(_r(spark, tables_dir))
-    sr_items = items.where(F.col("kind") == "sr")
-    chosen = sr_items if not sr_items.isEmpty() else items.where(F.col("kind") == "inc")
-    return statements.claim_statements_for_ids(_t(spark, tables_dir), chosen)
+    """The different statements of all requests."""
+    return statements.claim_statements_for_requests(_t(spark, tables_dir), _r(spark, tables_dir))
 
 
 def claim_statement_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,17 +295,13 @@ def pending_requests_backlog_job(spark: SparkSession, tables_dir: str) -> DataFr
     return pending.pending_backlog(_t(spark, tables_dir))
 
 
-def _recalculate_store(store: VersionedTable) -> None:
-    store.write_next(penalty.recompute_penalty(store.read(TICKETS)))
-
-
 def search_and_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lookup with the id lists of all requests, against a stored copy of the tickets."""
     work, store = _store_from_source(spark, tables_dir, "search_and_request")
     items = idlists.parse_id_list(_r(spark, tables_dir))
     return lookups.search_and_request_items(
         store, _c(spark, tables_dir), items, use_updated=False, staging_path=f"{work}/appended",
-        on_appended=_recalculate_store,
+        on_appended=lambda changed: correcting.queue_recalculation(f"{work}/recalculation_queue")(changed.read(TICKETS)),
     )
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outage_claims.functions.text import blank_to_null
-from outage_claims.operators.sizing import broadcast_if_small
 from outage_claims.sources.schemas import CORRECTION_FORM_FIELDS, TICKET_COLUMNS
 
 DECIMAL_FIELDS = ["mrc", "amnt_in_euro"]
@@ -28,8 +27,8 @@ PAGE_FIELDS = ["batch_id", "seq", "posted_by", "posted_at"]
 
 # Accepted number texts: decimals with optional sign and point; integers
 # optionally followed by a point and zeros (the form writes 576.0).
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+([.]0*)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+([.]0*)?\z"
 
 LOADED_COLUMNS = PAGE_FIELDS[:4] + [
     "sr", "inc_number", "resolved_time", "mrc", "currency", "sla_pct", "sla_amnt",
@@ -64,7 +63,9 @@ def clean_text(field: str) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    exact = F.when(text.rlike(DECIMAL_TEXT), text).try_cast("decimal(38,18)")
+    # the third decimal alone decides how the second is rounded
+    cut = F.regexp_extract(text, r"^[^.]*([.][0-9]{0,3})?", 0)
+    exact = F.when(text.rlike(DECIMAL_TEXT), cut).try_cast("decimal(38,3)")
     return F.round(exact, 2).try_cast("decimal(18,2)")
 
 
@@ -124,9 +125,9 @@ def latest_per_incident(first_rows: DataFrame) -> DataFrame:
 def merge_into_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
     """Tickets with the latest correction of their incident applied (same rows, same order of columns).
 
-    The correction side has one row per corrected incident; it is broadcast
-    when proven small, otherwise joined by shuffle, where adaptive execution
-    splits a hot incident's partition.
+    The correction side has one row per corrected incident.  Spark broadcasts it
+    when it is small; in a shuffled join adaptive execution splits a hot
+    incident's partition.
     """
     upd = latest.select(
         F.col("inc_number").alias("_inc"),
@@ -134,7 +135,7 @@ def merge_into_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("posted_at").alias("_new_recalculated_time"),
         F.concat(F.lit(" "), F.coalesce(F.col("posted_by"), F.lit(""))).alias("_new_updated_by"),
     )
-    joined = tickets.join(broadcast_if_small(upd), tickets["incident_id"] == F.col("_inc"), "left")
+    joined = tickets.join(upd, tickets["incident_id"] == F.col("_inc"), "left")
     hit = F.col("_inc").isNotNull()
     new_values = {dst: F.col(f"_new_{dst}") for dst in TICKET_UPDATES}
     new_values["recalculate"] = F.lit("Y")
@@ -148,13 +149,12 @@ def merge_into_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
 def unknown_incident_corrections(first_rows: DataFrame, tickets: DataFrame) -> DataFrame:
     """Correction rows whose incident no tickets row carries.
 
-    Tickets are first reduced to the corrected incidents they carry (a semi
-    join, map-side when the corrected incidents are proven small).
+    Tickets are first reduced to the corrected incidents they carry.
     """
     corrected = first_rows.select("inc_number").distinct()
     known = (
         tickets.select(F.col("incident_id").alias("inc_number"))
-        .join(broadcast_if_small(corrected), on="inc_number", how="left_semi")
+        .join(corrected, on="inc_number", how="left_semi")
         .distinct()
     )
     return first_rows.join(known, on="inc_number", how="left_anti")

@@ -58,12 +58,14 @@ def select_by_id_sets(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Rows whose sr_num is any 'sr' item or incident_id any 'inc' item.
 
     Each row is kept once however many items name it, and repeated rows stay
-    repeated.  Written as two ``IN (subquery)`` tests, which Spark runs as
-    existence joins (broadcast when the id side is small).
+    repeated: rows taken by SR are left out before the rest are tested by
+    incident.  Both are plain joins, in which Spark splits a hot id.
     """
-    return rows.where(
-        F.col("sr_num").isin(items_of_kind(items, SR)) | F.col("incident_id").isin(items_of_kind(items, INC))
-    )
+    srs = items_of_kind(items, SR).distinct().toDF("sr_num")
+    incidents = items_of_kind(items, INC).distinct().toDF("incident_id")
+    by_sr = rows.join(srs, on="sr_num", how="left_semi")
+    by_incident = rows.join(incidents, on="incident_id", how="left_semi").join(srs, on="sr_num", how="left_anti")
+    return by_sr.unionByName(by_incident)
 
 
 def select_by_id_lists(rows: DataFrame, sr_ids: list[str], inc_ids: list[str]) -> DataFrame:

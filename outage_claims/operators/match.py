@@ -4,13 +4,11 @@ A product matches a record when its upper-case form occurs in the upper-case
 asset description.  Null and empty products never match; whitespace-only
 products are ordinary text.
 
-Plan choice.  The catalogue is a small dimension, so the default plan
-broadcasts it and evaluates the containment test map-side (a broadcast
-nested-loop join: no shuffle of the records).  The broadcast happens only
-after the catalogue is counted and found under a fixed bound; a larger
-catalogue takes an exact equi-join instead: every distinct asset text is cut
-into its substrings of each product length present in the catalogue, and
-those pieces are joined on equality with the upper-case product names.
+Products are matched once per distinct asset text, by equality: a product is
+filed under its first ``KEY_LENGTH`` characters, an asset text under every string
+of up to that many characters in it, and the few pairs that meet are tested in
+full.  The records then take the products of their text.  Spark chooses by size
+which sides to broadcast.
 """
 
 from __future__ import annotations
@@ -22,11 +20,9 @@ from pyspark.sql import functions as F
 
 from outage_claims.functions.text import NO_PRODUCT
 from outage_claims.operators.records import exclude_placeholders
-from outage_claims.operators.sizing import broadcast_if_small, has_at_most
-from outage_claims.sources.schemas import TICKET_COLUMNS
 
-# Largest catalogue matched by broadcasting it to every task.
-CATALOGUE_BROADCAST_LIMIT = 20_000
+# Characters of a product name that an asset text must share before the two are compared.
+KEY_LENGTH = 4
 
 _ASSET_UP = "_asset_upper"
 _PRODUCT_UP = "_product_upper"
@@ -37,25 +33,20 @@ def usable_products(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(F.col("product").isNotNull() & (F.col("product") != "")).select("product")
 
 
-def _pairs_by_substring_keys(rows: DataFrame, products: DataFrame) -> DataFrame:
-    # Product lengths are bounded by the longest name, so this list stays short.
-    lengths = sorted(r[0] for r in products.select(F.length(_PRODUCT_UP)).distinct().collect())
-    assets = rows.select(_ASSET_UP).where(F.col(_ASSET_UP).isNotNull()).distinct()
-    asset = F.col(_ASSET_UP)
-    def cut(n: int):
+def _text_products(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every (asset text, product) pair for the distinct upper-case texts in column ``_asset_upper``."""
+    text, name = F.col(_ASSET_UP), F.col(_PRODUCT_UP)
+    products = usable_products(catalogue).select("product", F.upper("product").alias(_PRODUCT_UP))
+    products = products.withColumn("_key", F.substring(name, 1, KEY_LENGTH))
+
+    def cut(length: int):
         # One-argument lambda: Spark passes the element index to a second argument.
-        return lambda pos: F.substring(asset, pos, F.lit(n))
+        return lambda position: F.substring(text, position, F.lit(length))
 
-    per_length = [
-        F.when(
-            F.length(asset) >= n,
-            F.transform(F.sequence(F.lit(1), F.length(asset) - n + 1), cut(n)),
-        ).otherwise(F.array().cast("array<string>"))
-        for n in lengths
-    ]
-    pieces = assets.select(asset, F.explode(F.array_distinct(F.flatten(F.array(*per_length)))).alias("_piece"))
-    hits = pieces.join(products, pieces["_piece"] == products[_PRODUCT_UP]).select(asset, "product")
-    return rows.join(hits, on=_ASSET_UP, how="left")
+    places = F.sequence(F.lit(1), F.length(text))
+    keys = F.array_distinct(F.concat(*(F.transform(places, cut(n)) for n in range(1, KEY_LENGTH + 1))))
+    pieces = texts.where(F.length(text) > 0).select(text, F.explode(keys).alias("_key"))
+    return pieces.join(products, on="_key").where(text.contains(name)).select(text, "product")
 
 
 def product_pairs(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset_description") -> DataFrame:
@@ -65,13 +56,9 @@ def product_pairs(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset
     row naming two products appears twice; a product listed twice in the
     catalogue also gives two rows), or null -- one row -- when nothing matches.
     """
-    products = usable_products(catalogue).select("product", F.upper("product").alias(_PRODUCT_UP))
     rows = rows.withColumn(_ASSET_UP, F.upper(F.col(asset_col)))
-    if has_at_most(products, CATALOGUE_BROADCAST_LIMIT):
-        joined = rows.join(F.broadcast(products), F.col(_ASSET_UP).contains(F.col(_PRODUCT_UP)), "left")
-    else:
-        joined = _pairs_by_substring_keys(rows, products)
-    return joined.drop(_ASSET_UP, _PRODUCT_UP)
+    hits = _text_products(rows.select(_ASSET_UP).distinct(), catalogue)
+    return rows.join(hits, on=_ASSET_UP, how="left").drop(_ASSET_UP)
 
 
 def match_products(tickets: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -121,8 +108,8 @@ def longest_product_match(tickets: DataFrame, catalogue: DataFrame) -> DataFrame
 
     Columns: sr_num, incident_id, product, asset_description.
     """
-    pairs = product_pairs(exclude_placeholders(tickets), catalogue)
-    best = best_match_per_group(pairs, ["sr_num", "incident_id"], TICKET_COLUMNS)
+    records = exclude_placeholders(tickets).select("sr_num", "incident_id", "asset_description")
+    best = best_match_per_group(product_pairs(records, catalogue), ["sr_num", "incident_id"], ["asset_description"])
     return best.select("sr_num", "incident_id", "product", "asset_description")
 
 
@@ -134,8 +121,7 @@ def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asse
     ``upper_case`` the label is the upper-case name and ties go to the first
     upper-case text.  A record's label depends only on its asset text, so
     labels are found once per distinct text and joined back -- repeated rows
-    stay repeated and no row identity is needed.  The label table is
-    broadcast when proven small.
+    stay repeated and no row identity is needed.
     """
     assets = rows.select(F.col(asset_col).alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
     pairs = product_pairs(assets, catalogue, asset_col="_asset")
@@ -146,5 +132,5 @@ def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asse
         .groupBy("_asset")
         .agg(F.min(rank)["_product"].alias("product"))
     )
-    joined = rows.join(broadcast_if_small(labels), rows[asset_col] == labels["_asset"], "left")
+    joined = rows.join(labels, rows[asset_col] == labels["_asset"], "left")
     return joined.drop("_asset")

@@ -31,7 +31,7 @@ _INT = r"^[+-]?[0-9]+([.]0*)?$"
 
 
 def _dec(c: str) -> str:
-    return f"TRY_CAST(round(TRY_CAST(CASE WHEN regexp_matches({c}, '{_DEC}') THEN {c} END AS DECIMAL(38,18)), 2) AS DECIMAL(18,2))"
+    return f"TRY_CAST(round(TRY_CAST(CASE WHEN regexp_matches({c}, '{_DEC}') THEN regexp_extract({c}, '^[^.]*([.][0-9]{{0,3}})?') END AS DECIMAL(38,3)), 2) AS DECIMAL(18,2))"
 
 
 def _int(c: str) -> str:

@@ -10,7 +10,7 @@ from outage_claims.sources.schemas import TICKET_COLUMNS
 _KEYS = ["sr_num", "incident_id"]
 
 
-def _winners(candidates: str, keys: list[str]) -> str:
+def _winners(candidates: str, keys: list[str], tie_columns: list[str] = TICKET_COLUMNS) -> str:
     part = ", ".join(keys)
     return f"""
 pairs AS (
@@ -19,7 +19,7 @@ pairs AS (
 ),
 w AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {q.winner_order(TICKET_COLUMNS, keys)}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {q.winner_order(tie_columns, keys)}) AS rn
     FROM pairs
   ) WHERE rn = 1
 )"""
@@ -83,7 +83,7 @@ FROM tickets t LEFT JOIN ({q.PRODUCTS}) p ON contains(upper(t.asset_description)
 """
 
 LONGEST_PRODUCT_MATCH_SQL = f"""
-WITH {_winners(f'SELECT * FROM tickets WHERE {q.real_record()}', _KEYS)}
+WITH {_winners(f'SELECT * FROM tickets WHERE {q.real_record()}', _KEYS, ['asset_description'])}
 SELECT sr_num, incident_id, coalesce(product, 'NA') AS product, asset_description FROM w
 """
 

@@ -10,11 +10,11 @@ _STATEMENT_SELECT = f"""incident_id AS incident_ticket, sr_num AS sr, service_id
   account_name AS customer_name, {q.charge()} AS charge, u_sla_percentage AS penalty_pct,
   {q.penalty()} AS penalty, 'Approved' AS status"""
 
-# All requests' lists taken together: SR items when there are any, else incident items.
+# All requests' statements together; each request looks up its SR items when it has any, else its incident items.
 CLAIM_STATEMENTS_ALL_REQUESTS_SQL = f"""
 WITH items AS ({_ITEMS}),
-chosen AS (SELECT DISTINCT item FROM items WHERE kind =
-  (CASE WHEN EXISTS (SELECT 1 FROM items WHERE kind = 'sr') THEN 'sr' ELSE 'inc' END))
+has_sr AS (SELECT request_id, bool_or(kind = 'sr') AS h FROM items GROUP BY request_id),
+chosen AS (SELECT DISTINCT item FROM items JOIN has_sr USING (request_id) WHERE h = (kind = 'sr'))
 SELECT DISTINCT {_STATEMENT_SELECT} FROM tickets
 WHERE {q.real_record()} AND (incident_id IN (SELECT item FROM chosen) OR sr_num IN (SELECT item FROM chosen))"""
 

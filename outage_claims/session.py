@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,10 +33,13 @@ def build_session(master: str | None = None, app_name: str = "outage-claims", **
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-owned tables.
 
-    Taken from ``spark.checkpoint.dir`` so that every executor can reach it;
-    a job never falls back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir`` so that every executor can reach it.
+    Only a session that runs in one process gets a temporary folder when the
+    setting is missing.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="outage-claims-")
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:

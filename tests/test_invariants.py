@@ -1,5 +1,6 @@
 """Invariants of searches, corrections, statements, reports and pending requests."""
 
+import csv
 import datetime as dt
 import uuid
 
@@ -65,8 +66,8 @@ def test_later_page_wins_and_nulls_overwrite(spark):
 
 def test_statement_lines_are_gapless_per_incident(spark):
     t = tables.read_tickets(spark, SF)
-    items = parse_id_list(tables.read_search_requests(spark, SF)).where(F.col("kind") == "sr")
-    rows = statements.claim_statements_for_ids(t, items)
+    requests = tables.read_search_requests(spark, SF)
+    rows = statements.claim_statements_for_requests(t, requests)
     lines = statements.statement_lines(rows)
     assert lines.count() == 13 * rows.count()
     per = lines.groupBy("incident_ticket").agg(
@@ -128,8 +129,8 @@ def test_versioned_table_switches_only_complete_versions(spark):
 
 def test_statement_lines_round_trip_to_statements(spark):
     t = tables.read_tickets(spark, SF)
-    items = parse_id_list(tables.read_search_requests(spark, SF)).where(F.col("kind") == "sr")
-    rows = statements.claim_statements_for_ids(t, items)
+    requests = tables.read_search_requests(spark, SF)
+    rows = statements.claim_statements_for_requests(t, requests)
     lines = statements.statement_lines(rows)
     rebuilt = lines.groupBy("incident_ticket", "statement_no").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "value"))).alias("m"))
@@ -162,17 +163,36 @@ def test_posted_forms_and_records_round_trip(spark):
 
 
 def test_report_file_keeps_values_and_order(spark):
+    """Written by several tasks, the report still has one header row, and its rows are in SR order."""
     t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
     work = new_work_dir(spark, "test-report-file")
-    rows = report.date_range_report(t, c, "2019-01-01", "2026-12-31")
-    report.write_report(rows, f"{work}/report")
-    back = (spark.read.schema(rows.schema).options(**report.CSV_OPTIONS).csv(f"{work}/report")
-            .fillna("", subset=[f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]))
-    expected = rows.fillna("", subset=[f.name for f in rows.schema.fields if f.dataType.typeName() == "string"])
-    assert back.exceptAll(expected).count() == 0 and back.count() == rows.count()
+    report.date_range_report(t, c, "2019-01-01", "2026-12-31").write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report.write_report(rows, f"{work}/report")
+        runs = rows.withColumn("run_id", F.lit(1)).union(rows.withColumn("run_id", F.lit(2)))
+        report.write_run_reports(runs, f"{work}/runs")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    header = ",".join(rows.columns)
+    lines = spark.read.text(f"{work}/report").withColumn("file", F.input_file_name())
+    assert lines.select("file").distinct().count() > 1
+    assert lines.where(F.col("value") == header).count() == 1
+    first = sorted(r.file for r in lines.select("file").distinct().collect())[0]
+    assert spark.read.text(first).first().value == header
+    per_run = spark.read.text(f"{work}/runs").where(F.col("value") == header).groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in per_run} == {1: 1, 2: 1}
+
+    read = spark.read.schema(rows.schema).options(**report.CSV_OPTIONS).csv(f"{work}/report")
+    texts = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
+    back = read.where(~F.col("sr").eqNullSafe("sr")).fillna("", subset=texts)
+    assert back.exceptAll(rows.fillna("", subset=texts)).count() == 0 and back.count() == rows.count()
     assert back.where(F.col("updated_by").startswith(" ")).count() > 0
-    srs = [r.sr for r in spark.read.options(**report.CSV_OPTIONS).csv(f"{work}/report").select("sr").collect()]
-    assert srs == sorted(srs)
+    in_order = [r.value for f in sorted(r.file for r in lines.select("file").distinct().collect())
+                for r in spark.read.text(f).collect()]
+    srs = [r["sr"] for r in csv.DictReader(in_order, escapechar="\\")]
+    assert srs == sorted(srs) and len(srs) == rows.count()
 
 
 def test_unknown_incidents_are_listed(spark):

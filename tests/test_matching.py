@@ -1,5 +1,4 @@
-"""Product matching on hand-made rows, and the two plans agreeing."""
-
+"""Product matching on hand-made rows and against brute force."""
 
 from outage_claims.operators import match
 from outage_claims.plans import audits
@@ -50,18 +49,14 @@ def test_longest_match_unmatched_outranks(spark):
     assert ("SR6", "New Record") not in got
 
 
-def test_large_catalogue_plan_gives_same_pairs(spark, monkeypatch):
+def test_flags_agree_with_pairs(spark):
     tickets = read_tickets(spark, tables_dir("sf0.01"))
     catalogue = read_catalogue(spark, tables_dir("sf0.01"))
-    small = match.match_products(tickets, catalogue)
-    monkeypatch.setattr(match, "CATALOGUE_BROADCAST_LIMIT", 0)
-    large = match.match_products(tickets, catalogue)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
-    flagged_large = audits.flag_matched(tickets.select("asset_description"), catalogue)
-    monkeypatch.setattr(match, "CATALOGUE_BROADCAST_LIMIT", 20_000)
-    monkeypatch.setattr(audits, "CATALOGUE_BROADCAST_LIMIT", 20_000)
-    flagged_small = audits.flag_matched(tickets.select("asset_description"), catalogue)
-    assert flagged_small.exceptAll(flagged_large).count() == 0 and flagged_large.count() == tickets.count()
+    flagged = audits.flag_matched(tickets.select("asset_description"), catalogue)
+    names = [r.product.upper() for r in catalogue.collect() if r.product]
+    for r in flagged.distinct().collect():
+        assert r.matched == any(n in (r.asset_description or "").upper() for n in names)
+    assert flagged.count() == tickets.count()
 
 
 def test_label_by_asset_matches_brute_force(spark):

@@ -1,4 +1,4 @@
-"""Physical plans: broadcast catalogue, pushed filters, partial aggregation, no Python."""
+"""Physical plans: equality joins, pushed filters, partial aggregation, no Python."""
 
 from outage_claims.operators import match
 from outage_claims.plans import report, search
@@ -12,10 +12,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_catalogue_is_broadcast_and_no_python_runs(spark):
+def test_products_are_matched_by_equality_and_no_python_runs(spark):
     t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
     plan = _plan(match.longest_product_match(t, c))
-    assert "BroadcastNestedLoopJoin" in plan and "BuildRight" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert "remarks" not in plan and "account_name" not in plan
     assert "partial_min" in plan
     for df in (match.match_products(t, c), search.search_original(t, c, "SR010000001", "INC100000749")):
         p = _plan(df)
