@@ -64,16 +64,18 @@ def duplicate_groups(docs: DataFrame, text: str = "text", id: str = "doc_id", sa
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", id: str = "doc_id", salts: int = SALTS,
                           digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    winners = _winners(_texts(docs, text, id, digest), salts).select(
-        F.col("digest").alias("won_digest"), "keep_id", "group_size")
+    def row_of(id: str) -> Column:
+        """One key for digest and id: joining and numbering by it take a single shuffle of the rows."""
+        return F.concat("digest", F.coalesce(F.col(id).cast("string"), F.lit("")).cast("binary")).alias("row_of")
+
+    winners = _winners(_texts(docs, text, id, digest), salts).select(row_of("keep_id"), "group_size")
     content = ascii_lower(F.coalesce(F.col("row")[text], F.lit("")))
-    rows = as_rows(docs).select("row", F.col("row")[id].alias("id"), digest(content).alias("digest"))
-    same = (F.col("digest") == F.col("won_digest")) & F.col("id").eqNullSafe(F.col("keep_id"))
-    first = Window.partitionBy("digest", "id").orderBy(F.lit(1))
+    rows = as_rows(docs).select("row", F.col("row")[id].alias("id"), digest(content).alias("digest")).select(
+        "row", row_of("id"))
     return (
-        rows.join(winners, on=same)
-        .withColumn("copy", F.row_number().over(first)).where("copy = 1")
-        .select("row.*")
+        rows.join(winners, on="row_of")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("row_of").orderBy(F.lit(1)))).where("copy = 1")
+        .where("group_size > 0").select("row.*")
     )
 
 
