@@ -38,14 +38,9 @@ def _text_products(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     text, name = F.col(_ASSET_UP), F.col(_PRODUCT_UP)
     products = usable_products(catalogue).select("product", F.upper("product").alias(_PRODUCT_UP))
     products = products.withColumn("_key", F.substring(name, 1, KEY_LENGTH))
-
-    def cut(length: int):
-        # One-argument lambda: Spark passes the element index to a second argument.
-        return lambda position: F.substring(text, position, F.lit(length))
-
-    places = F.sequence(F.lit(1), F.length(text))
-    keys = F.array_distinct(F.concat(*(F.transform(places, cut(n)) for n in range(1, KEY_LENGTH + 1))))
-    pieces = texts.where(F.length(text) > 0).select(text, F.explode(keys).alias("_key"))
+    # The look-ahead captures overlapping strings in one pass; a substring per place would walk the text each time.
+    cuts = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in range(1, KEY_LENGTH + 1))
+    pieces = texts.where(F.length(text) > 0).select(text, F.explode(F.array_distinct(F.concat(*cuts))).alias("_key"))
     return pieces.join(products, on="_key").where(text.contains(name)).select(text, "product")
 
 
