@@ -250,12 +250,12 @@ def apply_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(TICKETS, version)
 
 
-def correct_and_requery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every posted page applied (latest page wins per incident), then the touched SRs re-read once."""
+def correct_and_requery_job(spark: SparkSession, tables_dir: str, batch_ids: list[int] | None = None) -> DataFrame:
+    """Posted pages applied (all, or those named; latest page wins per incident), then the touched SRs re-read once."""
     work = new_work_dir(spark, "correct_and_requery")
     store = VersionedTable(spark, f"{work}/tickets")
     return correcting.correct_and_requery(
-        _t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir), store,
+        _t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir), store, batch_ids,
         on_updated=correcting.queue_recalculation(f"{work}/recalculation_queue"),
     )
 
