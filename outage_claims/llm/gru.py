@@ -11,9 +11,9 @@ estimate leaves goes to words never seen.
 
 Word counts come from all training texts of the corpus.  The network itself is
 fitted on a bounded sample of them by truncated back-propagation.  For scoring,
-texts are dealt into blocks; each block is joined with the counts of its own
-words, and the state is carried along from window to window, so a text of any
-length is scored whole.
+texts are dealt into blocks that number their own words; each block is joined
+with the counts of its words, and the state is carried along from window to
+window, so a text of any length is scored whole.
 
 Null counts as the empty text, which is one end token; repeated rows are scored
 alike; without any training text all words are unknown and the network keeps its
@@ -23,9 +23,10 @@ initial weights.  An empty table gives an empty result.
 from __future__ import annotations
 
 import binascii
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -222,68 +223,84 @@ class GatedNetwork:
         return out
 
 
-def _blocks(docs: DataFrame, text: str, id: str, training: Column, path: str) -> DataFrame:
-    """Texts written in blocks of bounded size: block, id, training, text (compressed)."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Word numbers, compressed byte place by byte place, as the high bytes are nearly all zero."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(places.reshape(4, -1).T).view(np.int32).reshape(-1)
+
+
+def _blocks(docs: DataFrame, text: str, id: str, training: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Texts dealt into blocks of bounded size, each with its own numbering of words.
+
+    Returns the texts (block, id, numbers) and the words of each block (block,
+    number, word, and n: how often the block's training texts have it).
+    """
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = TaskContext.get().partitionId() << 32, 0
-        pack = zstandard.ZstdCompressor(level=1).compress
+        places: defaultdict[bytes, int] = defaultdict(count().__next__)
+        learned: list[np.ndarray] = []
+
+        def filled(size: int, **columns: pa.Array) -> pa.RecordBatch:
+            found = {"block": pa.array(np.full(size, block)), **columns}
+            return pa.RecordBatch.from_arrays([found.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+        def block_words() -> pa.RecordBatch:
+            times = np.bincount(np.concatenate([np.zeros(0, np.int32), *learned]), minlength=len(places))
+            return filled(len(places), number=pa.array(np.arange(len(places), dtype=np.int32)),
+                          word=pa.array(list(places), pa.binary()), n=pa.array(times))
+
+        schema = None
         for batch in batches:
-            blocks, packed = [], []
-            for value in batch.column(2):
+            schema = schema or pa.schema([
+                ("block", pa.int64()), ("id", batch.schema.field(0).type), ("numbers", pa.binary()),
+                ("number", pa.int32()), ("word", pa.binary()), ("n", pa.int64())])
+            first, packed = 0, []
+            for at, (learns, value) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2))):
                 data = (value.as_py() or "").encode("utf-8", "surrogatepass")
                 if held and held + len(data) > BLOCK_BYTES:
+                    yield filled(len(packed), id=batch.column(0)[first:at], numbers=pa.array(packed, pa.binary()))
+                    yield block_words()
+                    first, packed, learned = at, [], []
+                    places = defaultdict(count().__next__)
                     block, held = block + 1, 0
-                held += len(data)
-                blocks.append(block)
-                packed.append(pack(data))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks, pa.int64()), batch.column(0), batch.column(1), pa.array(packed, pa.binary())],
-                ["block", "id", "training", "text"])
+                held += len(data) + 1
+                numbers = np.fromiter(map(places.__getitem__, words(data)), np.int32)
+                packed.append(_packed(numbers))
+                if learns:
+                    learned.append(numbers)
+            yield filled(len(packed), id=batch.column(0)[first:], numbers=pa.array(packed, pa.binary()))
+        if places:
+            yield block_words()
 
     rows = docs.select(docs[id].alias("id"), training.alias("training"), docs[text].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(dealt, f"block long, id {kind}, training boolean, text binary").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    rows.mapInArrow(dealt, f"block long, id {kind}, numbers binary, number int, word binary, n long").write.parquet(path)
+    read = docs.sparkSession.read.parquet
+    return (read(path).where("word IS NULL").select("block", "id", "numbers"),
+            read(path).where("word IS NOT NULL").select("block", "number", "word", "n"))
 
 
-def _block_words(blocks: DataFrame) -> DataFrame:
-    """Each block's different words (block, word) and how often its training texts have them (n)."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        current, seen, learned = None, set(), Counter()
-
-        def found() -> pa.RecordBatch:
-            own = list(seen | learned.keys())
-            return pa.RecordBatch.from_arrays(
-                [pa.array([current] * len(own), pa.int64()), pa.array(own, pa.binary()),
-                 pa.array([learned[w] for w in own], pa.int64())], ["block", "word", "n"])
-
-        for batch in batches:
-            for block, training, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if block != current:
-                    if current is not None:
-                        yield found()
-                    current, seen, learned = block, set(), Counter()
-                (learned if training else seen).update(words(unpack(text.as_py())))
-        if current is not None:
-            yield found()
-
-    return blocks.select("block", "training", "text").mapInArrow(counted, "block long, word binary, n long")
-
-
-def _vocabulary(counts: DataFrame) -> Vocabulary:
-    """``counts``: word, c (over all training texts)."""
+def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of ``counts`` (word, c: over all training texts), and its common words as a table (word, symbol)."""
     common = [bytes(r["word"]) for r in counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()]
-    chosen = counts.sparkSession.createDataFrame([(w,) for w in common], "word binary")  # FREQUENT rows at most
-    rare = counts.join(F.broadcast(chosen), on="word", how="left_anti")
-    classes = rare.groupBy((F.crc32(F.substring("word", -3, 3)) % RARE_CLASSES).alias("k")).agg(
+    chosen = counts.sparkSession.createDataFrame([(w, i) for i, w in enumerate(common)], "word binary, symbol int")
+    rare = counts.join(F.broadcast(chosen), on="word", how="left_anti")  # FREQUENT rows at most
+    classes = rare.groupBy(_rare_class_of(F.col("word")).alias("k")).agg(
         F.sum("c").alias("tokens"), F.sum((F.col("c") == 1).cast("long")).alias("once"))
     tokens, once = np.zeros(RARE_CLASSES), np.zeros(RARE_CLASSES)
     for r in classes.collect():
         tokens[r["k"]], once[r["k"]] = r["tokens"], r["once"]
-    return Vocabulary({w: i for i, w in enumerate(common)}, tokens, once)
+    return Vocabulary({w: i for i, w in enumerate(common)}, tokens, once), chosen
+
+
+def _rare_class_of(word: Column) -> Column:
+    """``rare_class`` as an expression."""
+    return (F.crc32(F.substring(word, -3, 3)) % RARE_CLASSES).cast("int")
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -294,47 +311,40 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str =
     score (the model's log10-likelihood).
     """
     spark = docs.sparkSession
-    work = new_work_dir(spark, "gru")
-    blocks = _blocks(docs, text, id, training, f"{work}/blocks")
-    _block_words(blocks).write.parquet(f"{work}/words")
-    own = spark.read.parquet(f"{work}/words")
+    texts, own = _blocks(docs, text, id, training, f"{new_work_dir(spark, 'gru')}/blocks")
     counts = own.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0").checkpoint()
-    vocabulary = _vocabulary(counts)
+    vocabulary, common = _vocabulary(counts)
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
-    sample = blocks.where("training").orderBy(F.xxhash64("id"), "id", "text").limit(TRAINING_TEXTS)
-    unpack = zstandard.ZstdDecompressor().decompress
+    learned = docs.where(training).select(docs[id].alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    sample = learned.orderBy(F.xxhash64("id"), "id", "text").limit(TRAINING_TEXTS).select("text")
     network = GatedNetwork()
-    read = [vocabulary.symbols(words(unpack(bytes(r["text"])))) for r in sample.select("text").collect()]
+    read = [vocabulary.symbols(words(r["text"].encode("utf-8", "surrogatepass"))) for r in sample.collect()]
     if read:
         network.fit(np.concatenate(read))
+    start = vocabulary.common.get(END, FREQUENT + rare_class(END))
     model = spark.sparkContext.broadcast((vocabulary, network))
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         vocabulary, network = model.value
-        unpack = zstandard.ZstdDecompressor().decompress
-        tokens = [words(unpack(t.as_py())) for t in texts["text"]]
-        own = known["word"].to_pylist()
-        place = dict(zip(own, range(len(own))))
-        new = {w for t in tokens for w in t}.difference(place)
-        place |= zip(new, range(len(own), len(own) + len(new)))
-        counts = np.zeros(len(place), np.int64)
-        counts[: len(own)] = known["c"].to_numpy()
-        symbols = vocabulary.symbols(list(place))
+        counts, symbols = np.zeros(len(known), np.int64), np.zeros(len(known), np.int32)
+        counts[known["number"]], symbols[known["number"]] = known["c"], known["symbol"]
         shares, bases = vocabulary.log_shares(counts, symbols), np.log10((counts + 1) / (n + v + 1))
-        at = [np.fromiter(map(place.__getitem__, t), np.int32, len(t)) for t in tokens]
-        start = vocabulary.common.get(END, FREQUENT + rare_class(END))
-        logs = network.score([symbols[k] for k in at], start) if tokens else np.zeros(0)
+        at = [_unpacked(t.as_py()) for t in texts["numbers"]]
+        logs = network.score([symbols[k] for k in at], start) if at else np.zeros(0)
         logs += [shares[k].sum() for k in at]
         return pa.table({
-            "id": texts["id"], "n_tokens": pa.array(map(len, tokens), pa.int64()),
+            "id": texts["id"], "n_tokens": pa.array(map(len, at), pa.int64()),
             "n_known": pa.array([int((counts[k] > 0).sum()) for k in at], pa.int64()),
-            "train_tokens": pa.array([n] * len(tokens), pa.int64()), "base_score": pa.array([float(bases[k].sum()) for k in at], pa.float64()),
+            "train_tokens": pa.array([n] * len(at), pa.int64()),
+            "base_score": pa.array([float(bases[k].sum()) for k in at], pa.float64()),
             "score": pa.array(logs / np.log(10), pa.float64())})
 
-    known = own.select("block", "word").join(counts, on="word")
+    known = own.join(counts, on="word", how="left").join(F.broadcast(common), on="word", how="left").select(
+        "block", "number", F.coalesce("c", F.lit(0)).alias("c"),
+        F.coalesce("symbol", FREQUENT + _rare_class_of(F.col("word"))).alias("symbol"))
     kind = docs.schema[id].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         scored, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     ).withColumnRenamed("id", id)
 
