@@ -275,10 +275,9 @@ def recompute_penalty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- pending requests -------------------------------------------------------
 
 def _store_from_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, VersionedTable]:
+    """A table that starts from the tickets where they lie and keeps its own additions in the work folder."""
     work = new_work_dir(spark, name)
-    store = VersionedTable(spark, f"{work}/tickets")
-    store.initialize(_t(spark, tables_dir))
-    return work, store
+    return work, VersionedTable(spark, f"{work}/tickets", base=tables.table_path(tables_dir, "tickets"))
 
 
 def missing_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +285,7 @@ def missing_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def placeholder_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Placeholders for the missing SRs of all requests, appended to a stored copy of the tickets."""
+    """Placeholders for the missing SRs of all requests, stored beside the tickets."""
     work, store = _store_from_source(spark, tables_dir, "placeholder_append")
     return lookups.placeholder_append(store, _r(spark, tables_dir), f"{work}/appended")
 
@@ -296,7 +295,7 @@ def pending_requests_backlog_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def search_and_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One lookup with the id lists of all requests, against a stored copy of the tickets."""
+    """One lookup with the id lists of all requests, against the tickets and their stored additions."""
     work, store = _store_from_source(spark, tables_dir, "search_and_request")
     items = idlists.parse_id_list(_r(spark, tables_dir))
     return lookups.search_and_request_items(

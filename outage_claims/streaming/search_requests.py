@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outage_claims.plans.search import batch_search
 from outage_claims.sources.schemas import SEARCH_REQUESTS
 from outage_claims.sources.store import BatchOutputs
-from outage_claims.streaming.common import FILES_PER_TRIGGER, file_stream, run_available
+from outage_claims.streaming.common import FILES_PER_TRIGGER, file_stream, run_stream
 
 ANSWER_SCHEMA = (
     "request_id bigint, sr string, inc_number string, created string, resolved_time string, "
@@ -32,5 +32,5 @@ def answer_search_requests(spark: SparkSession, requests_folder: str, name_glob:
     def on_batch(requests: DataFrame, batch_id: int) -> None:
         outputs.write(batch_id, batch_search(tickets, catalogue, requests))
 
-    run_available(file_stream(spark, requests_folder, SEARCH_REQUESTS, name_glob, files_per_trigger), on_batch, checkpoint)
+    run_stream(file_stream(spark, requests_folder, SEARCH_REQUESTS, name_glob, files_per_trigger), on_batch, checkpoint)
     return outputs.read(spark.createDataFrame([], ANSWER_SCHEMA).schema)

@@ -97,11 +97,11 @@ def test_adjacent_report_ranges_cover_the_whole_range(spark):
 
 def test_placeholder_append_is_idempotent_and_search_registers(spark):
     work = new_work_dir(spark, "test-requests")
-    store = VersionedTable(spark, f"{work}/tickets")
-    store.initialize(R.tickets(spark, [
+    R.tickets(spark, [
         {"sr_num": "SR1", "incident_id": "INC1", "asset_description": "x"},
         {"sr_num": "SR7", "incident_id": "New Record"},
-    ]))
+    ]).write.parquet(f"{work}/source")
+    store = VersionedTable(spark, f"{work}/tickets", base=f"{work}/source")
     cat = R.catalogue(spark, ["x"])
     # Made-up lookup naming one known, one pending and one unknown SR; nothing is found by incident.
     answer = lookups.search_and_request(spark, store, cat, "SR404, SR7", "", "Y", f"{work}/staged-1")
@@ -111,6 +111,11 @@ def test_placeholder_append_is_idempotent_and_search_registers(spark):
     again = lookups.search_and_request(spark, store, cat, "SR404, SR7", "", None, f"{work}/staged-2")
     assert again.count() == 0
     assert store.read(TICKETS).count() == 3
+    # Only the placeholder was stored, and an append that stopped half-way doesn't count.
+    assert store.versions() == [] and spark.read.parquet(f"{work}/tickets/added/base/v=0").count() == 1
+    store.read(TICKETS).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{work}/tickets/added/base/v=1")
+    assert store.read(TICKETS).count() == 3
     found = lookups.search_and_request(spark, store, cat, "SR1", "", None, f"{work}/staged-3")
     assert [r.product for r in found.collect()] == ["x"]
 

@@ -6,8 +6,9 @@ from outage_claims.operators import corrections as corr
 from outage_claims.plans import analytics, search
 from outage_claims.session import new_work_dir
 from outage_claims.sources import tables
+from outage_claims.sources.schemas import TICKETS
 from outage_claims.sources.store import VersionedTable
-from outage_claims.streaming.corrections import count_corrections_daily, current_tickets, upsert_correction_stream
+from outage_claims.streaming.corrections import count_corrections_daily, upsert_correction_stream
 from outage_claims.streaming.search_requests import answer_search_requests
 from outage_claims.streaming.tickets_enrich import enrich_ticket_stream, enrich_tickets
 from tests.conftest import tables_dir
@@ -27,18 +28,18 @@ def _land(df, folder):
 def test_correction_pages_out_of_order_and_restart(spark):
     work = new_work_dir(spark, "test-corrections-stream")
     landing, k = f"{work}/landing", tables.read_corrections(spark, SF)
-    state = VersionedTable(spark, f"{work}/state")
-    run = lambda: upsert_correction_stream(spark, landing, "*.parquet", state, f"{work}/quarantine", f"{work}/ckpt",
-                                           files_per_trigger=1)
+    base, store = tables.read_tickets(spark, SF), VersionedTable(spark, f"{work}/tickets")
+    run = lambda: upsert_correction_stream(spark, landing, "*.parquet", base, store, f"{work}/firsts", f"{work}/quarantine",
+                                           f"{work}/ckpt", files_per_trigger=1, merge_every=2)
     # Newest pages land first; older pages arrive later, one page split over two files.
     _land(k.where(F.col("batch_id") > 40), landing)
     run()
     _land(k.where((F.col("batch_id") <= 40) & (F.col("seq") % 2 == 0)), landing)
     _land(k.where((F.col("batch_id") <= 40) & (F.col("seq") % 2 == 1)), landing)
     run()
-    run()
-    base = tables.read_tickets(spark, SF)
-    _same(current_tickets(base, state), corr.apply_corrections(base, k))
+    # Three runs end with a merge each, and the second micro-batch had one while the stream was running.
+    assert run() == 3
+    _same(store.read(TICKETS), corr.apply_corrections(base, k))
 
 
 def test_daily_counts_with_restart(spark):
