@@ -316,8 +316,10 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str =
     vocabulary, common = _vocabulary(counts)
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
-    learned = docs.where(training).select(docs[id].alias("id"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    sample = learned.orderBy(F.xxhash64("id"), "id", "text").limit(TRAINING_TEXTS).select("text")
+    # The hash that bounds the sample is found on ids alone, so that only the chosen texts travel.
+    learned = docs.where(training).select(F.xxhash64(docs[id]).alias("hash"), F.coalesce(docs[text], F.lit("")).alias("text"))
+    highest = learned.select("hash").orderBy("hash").limit(TRAINING_TEXTS).agg(F.max("hash")).first()[0]
+    sample = learned.where(F.col("hash") <= F.lit(highest)).select("text").limit(TRAINING_TEXTS)
     network = GatedNetwork()
     read = [vocabulary.symbols(words(r["text"].encode("utf-8", "surrogatepass"))) for r in sample.collect()]
     if read:
