@@ -9,8 +9,11 @@ word within its class.  The ``FREQUENT`` most common words share classes of
 its share of the class in the training texts, and what Good and Turing's
 estimate leaves goes to words never seen.
 
-Word counts come from all training texts of the corpus.  The network itself is
-fitted on a bounded sample of them by truncated back-propagation.  For scoring,
+Word counts and the network both learn from all training texts of the corpus.
+The network is fitted by truncated back-propagation where the texts lie: the
+texts are dealt into rounds of growing size, every task goes on from the same
+weights with its own texts of the round, and the mean of the tasks' weights,
+each counted by its tokens, begins the next round.  For scoring,
 texts are dealt into blocks that number their own words; each block is joined
 with the counts of its words, and the state is carried along from window to
 window, so a text of any length is scored whole.
@@ -23,6 +26,7 @@ initial weights.  An empty table gives an empty result.
 from __future__ import annotations
 
 import binascii
+import copy
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,10 +45,15 @@ HIDDEN = 24
 CLASS_WORDS = 32
 FREQUENT = 32 * CLASS_WORDS
 RARE_CLASSES = 64
-# Training texts of the network, at most; those whose ids have the lowest hashes.
-TRAINING_TEXTS = 1_500
 STEPS = 16
-EPOCHS = 2
+# Where the rounds of training end, in 64ths of the texts; the first ones bring the tasks' weights close together.
+ROUNDS = (4, 16, 64)
+# Training goes over a small corpus again until it has read about so many tokens.
+LEAST_TOKENS = 1_000_000
+# Tokens that a training task holds at a time, and those it should have at least, for its weights to settle.
+HELD_TOKENS = 4_000_000
+TASK_TOKENS = 500_000
+SLICES = 16
 BLOCK_BYTES = 20 << 20
 END = b""  # no word is empty
 
@@ -157,7 +166,7 @@ class GatedNetwork:
         """Truncated back-propagation through one window of symbols (streams x steps + 1)."""
         w = self.weights
         gradient = {k: np.zeros_like(v) for k, v in w.items()}
-        traces, states = [], []
+        traces, states, reads = [], [], []
         for t in range(symbols.shape[1] - 1):
             state, trace = self.step(state, symbols[:, t])
             traces.append(trace)
@@ -166,37 +175,41 @@ class GatedNetwork:
         back = back.reshape(len(states), *state.shape)
         later = np.zeros_like(state)
         for t in range(len(traces) - 1, -1, -1):
-            before, read, update, reset, fresh, kept = traces[t]
+            before, _, update, reset, fresh, kept = traces[t]
             total = back[t] + later
             d_fresh = total * (1 - update) * (1 - fresh * fresh)
             d_update = total * (before - fresh) * update * (1 - update)
             d_reset = d_fresh * kept * reset * (1 - reset)
             d_kept = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
-            np.add.at(gradient["read"], read, np.concatenate([d_update, d_reset, d_fresh], axis=1))
+            reads.append(np.concatenate([d_update, d_reset, d_fresh], axis=1))
             gradient["keep"] += before.T @ d_kept
             later = total * update + d_kept @ w["keep"].T
+        read = symbols[:, -2::-1].T.reshape(-1)
+        order = np.argsort(read.astype(np.int16), kind="stable")
+        found, first = np.unique(read[order], return_index=True)
+        gradient["read"][found] = np.add.reduceat(np.concatenate(reads)[order], first)
         return state, gradient, float(logs.mean())
 
-    def fit(self, symbols: np.ndarray, streams: int = 64, epochs: int = EPOCHS, rate: float = 0.01) -> None:
+    def fit(self, symbols: np.ndarray, rate: float = 0.01) -> None:
         """Adam over the symbols of many texts, read as parallel streams with their state carried along."""
-        streams = max(1, min(streams, len(symbols) // (2 * STEPS)))
-        length = len(symbols) // streams
-        lanes = symbols[: streams * length].reshape(streams, length)
+        streams = min(256, max(32, len(symbols) // (256 * STEPS)))
+        length = -(-len(symbols) // streams)
+        # each stream ends with the symbol that the next begins with, so that every symbol is learned
+        lanes = symbols[(np.arange(streams)[:, None] * length + np.arange(length + 1)) % len(symbols)]
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         done = 0
-        for _ in range(epochs):
-            state = np.zeros((streams, HIDDEN), np.float32)
-            for at in range(0, length - 1, STEPS):
-                window = lanes[:, at : at + STEPS + 1]
-                state, gradient, _ = self.learn_window(state, window)
-                done += 1
-                for k, g in gradient.items():
-                    g /= streams * (window.shape[1] - 1)
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    size = np.sqrt(second[k] / (1 - 0.99**done)) + 1e-6
-                    self.weights[k] -= rate * first[k] / (1 - 0.9**done) / size
+        state = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, length, STEPS):
+            window = lanes[:, at : at + STEPS + 1]
+            state, gradient, _ = self.learn_window(state, window)
+            done += 1
+            for k, g in gradient.items():
+                g /= streams * (window.shape[1] - 1)
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                size = np.sqrt(second[k] / (1 - 0.99**done)) + 1e-6
+                self.weights[k] -= rate * first[k] / (1 - 0.9**done) / size
 
     def score(self, texts: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log-likelihood of whole texts (their symbols); every text starts after symbol ``start``."""
@@ -303,6 +316,58 @@ def _rare_class_of(word: Column) -> Column:
     return (F.crc32(F.substring(word, -3, 3)) % RARE_CLASSES).cast("int")
 
 
+def fit_network(docs: DataFrame, training: Column, vocabulary: Vocabulary, tokens: int, text: str = "text",
+                id: str = "doc_id") -> GatedNetwork:
+    """The network after learning from every text where ``training`` holds; these have ``tokens`` tokens."""
+    spark, network = docs.sparkSession, GatedNetwork()
+    if not tokens:
+        return network
+    shapes = {k: v.shape for k, v in network.weights.items()}
+    edges = np.cumsum([0, *(int(np.prod(x)) for x in shapes.values())])
+    # the hash also deals out texts without an id or with a repeated one
+    learned = docs.where(training).select(F.coalesce(docs[text], F.lit("")).alias("text"), F.pmod(
+        F.xxhash64(docs[id], docs[text]), F.lit(64)).alias("place"))
+    learned = learned.coalesce(max(spark.sparkContext.defaultParallelism, tokens // TASK_TOKENS))
+
+    def mean(rows: pa.Table) -> pa.Table:
+        values = np.zeros(len(rows["weights"][0].as_py()) // 4)
+        for n, own in zip(rows["n"].to_pylist(), rows["weights"]):
+            values += n * np.frombuffer(own.as_py(), np.float32)
+        total = sum(rows["n"].to_pylist())
+        return pa.table({"slice": rows["slice"][:1], "n": pa.array([total], pa.int64()),
+                         "weights": pa.array([(values / total).astype(np.float32).tobytes()], pa.binary())})
+
+    for begin, end in [*zip((0, *ROUNDS), ROUNDS)] + [(0, 64)] * min(9, LEAST_TOKENS // tokens):
+        start = spark.sparkContext.broadcast((vocabulary, network))
+
+        def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, network = start.value
+            network, n, held, size = copy.deepcopy(network), 0, [], 0
+            for batch in batches:
+                for value in batch.column(0):
+                    held.append(vocabulary.symbols(words(value.as_py().encode("utf-8", "surrogatepass"))))
+                    size += len(held[-1])
+                    if size >= HELD_TOKENS:
+                        network.fit(np.concatenate(held))
+                        n, held, size = n + size, [], 0
+            if held:
+                network.fit(np.concatenate(held))
+            if n + size:
+                flat = np.concatenate([v.reshape(-1) for v in network.weights.values()])
+                yield pa.RecordBatch.from_pydict({
+                    "slice": pa.array(range(SLICES), pa.int32()), "n": pa.array([n + size] * SLICES, pa.int64()),
+                    "weights": pa.array([x.tobytes() for x in np.array_split(flat, SLICES)], pa.binary())})
+
+        schema = "slice int, n long, weights binary"
+        own = learned.where(F.col("place").between(begin, end - 1)).select("text").mapInArrow(fitted, schema)
+        means = sorted(own.groupBy("slice").applyInArrow(mean, schema).collect())
+        if means:
+            flat = np.frombuffer(b"".join(r["weights"] for r in means), np.float32)
+            network.weights = {k: flat[a:b].reshape(x) for (k, x), a, b in zip(shapes.items(), edges, edges[1:])}
+        start.unpersist()
+    return network
+
+
 def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str = "doc_id") -> DataFrame:
     """Log-likelihood of every text under a model that learns from the rows where ``training`` holds.
 
@@ -316,14 +381,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", id: str =
     vocabulary, common = _vocabulary(counts)
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
-    # The hash that bounds the sample is found on ids alone, so that only the chosen texts travel.
-    learned = docs.where(training).select(F.xxhash64(docs[id]).alias("hash"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    highest = learned.select("hash").orderBy("hash").limit(TRAINING_TEXTS).agg(F.max("hash")).first()[0]
-    sample = learned.where(F.col("hash") <= F.lit(highest)).select("text").limit(TRAINING_TEXTS)
-    network = GatedNetwork()
-    read = [vocabulary.symbols(words(r["text"].encode("utf-8", "surrogatepass"))) for r in sample.collect()]
-    if read:
-        network.fit(np.concatenate(read))
+    network = fit_network(docs, training, vocabulary, n, text, id)
     start = vocabulary.common.get(END, FREQUENT + rare_class(END))
     model = spark.sparkContext.broadcast((vocabulary, network))
 

@@ -150,6 +150,17 @@ def test_scores_cover_whole_texts_and_beat_word_counts(spark):
     assert gru.score_texts(odd, F.lit(False)).count() == 4
 
 
+def test_network_learns_from_all_texts(spark):
+    """A word order that three in four texts have is likelier than the other, whichever texts have it."""
+    ids = spark.range(6000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    orders = ["red green blue " * 4, "blue green red " * 4]
+    docs = spark.createDataFrame([(i, orders[at >= 1500]) for at, i in enumerate(ids)], "doc_id long, text string").repartition(3)
+    asked = spark.createDataFrame([(-1, orders[0]), (-2, orders[1])], docs.schema)
+    scores = gru.score_texts(docs.union(asked), F.col("doc_id") >= 0).where("doc_id < 0").collect()
+    rare, common = (r.score for r in sorted(scores, key=lambda r: -r.doc_id))
+    assert common > rare + 1
+
+
 def test_chances_of_all_words_sum_to_one():
     words = [str(i).encode() for i in range(3000)]
     counts = np.arange(3000, 0, -1) // 500 + 1
