@@ -39,6 +39,16 @@ def test_held_out_labels_are_told_apart(spark):
     assert shares[0] < 0.1
 
 
+def test_language_without_labels_keeps_its_good_documents(spark):
+    docs = spark.read.parquet(f"{TABLES}/documents.parquet")
+    labels = spark.read.parquet(f"{TABLES}/labels.parquet")
+    french = docs.where("lang = 'fr'").select("doc_id")
+    judged = quality.judge_quality(docs, labels.join(french, "doc_id", "left_anti")).where("lang = 'fr'").join(labels, "doc_id")
+    shares = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
+    assert shares[1] > 0.93
+    assert shares[0] < 0.5
+
+
 def test_odd_documents_are_accepted_or_judged(spark):
     rows = [(1, "good plain words here", "en", 1), (1, "good plain words here", "en", 1), (2, None, None, 2), (3, "", "xx", 3),
             (None, "&&&&&&&& $$$$ ^^^^^", None, 4), *((i, "good plain words here and there " * i * i * 9, "en", 5) for i in range(5, 40))]
