@@ -23,11 +23,11 @@ empty table gives an empty result, and other columns may have any name and type.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,7 @@ from outage_claims.session import new_work_dir
 
 WIDTH = 13
 # Bytes of text parsed together.
-BYTES = 1 << 21
-
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
+BYTES = 1 << 19
 
 def _blocks(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The texts' word names in blocks with zeros between texts, and per word its text and its number there.
@@ -63,11 +60,10 @@ def _blocks(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.nda
         yield block, where[0], where[1]
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def _slices(texts: Iterable[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     """The texts in groups of about ``BYTES``, each with the number of its first text."""
     begin, held, size = 0, [], 0
-    for n, text in enumerate(texts):
-        data = text.as_py().encode("utf-8", "surrogatepass")
+    for n, data in enumerate(texts):
         held.append(data)
         size += len(data)
         if size >= BYTES:
@@ -82,7 +78,7 @@ def _stretches(rows: DataFrame, width: int) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, texts in _slices(batch.column(2)):
+            for begin, texts in _slices(t.as_py() for t in batch.column(2).cast(pa.binary())):
                 for names, owner, number in _blocks(texts, width):
                     s = stretches(names, width)
                     of = pa.array(owner[s.start] + begin)
@@ -107,15 +103,17 @@ def _windows(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for row in range(batch.num_rows):
-                names, _ = word_names([unpack(batch.column(1)[row].as_py())])
-                symbol, content, start, size = (c.to_numpy() for c in batch.column(2)[row].values.flatten())
+            for begin, texts in _slices(map(unpack, batch.column(1).to_pylist())):
+                names, counts = word_names(texts)
+                lists = batch.column(2).slice(begin, len(texts))
+                owner = pc.list_parent_indices(lists).to_numpy()
+                symbol, content, start, size = (c.to_numpy() for c in lists.flatten().flatten())
                 of = np.repeat(np.arange(len(size)), size)
                 at = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
-                first = start[of] + at
+                first = (np.cumsum(counts) - counts)[owner[of]] + start[of] + at
                 window = Sums(names[1], 1).of(first, first + width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.full(len(of), row))), pa.array(symbol[of]), pa.array(content[of]),
+                    [batch.column(0).take(pa.array(owner[of] + begin)), pa.array(symbol[of]), pa.array(content[of]),
                      pa.array(at.astype(np.int32)), pa.array(window.view(np.int64))], ["id", "symbol", "content", "at", "window"])
 
     return joined.mapInArrow(cut, f"id {_id_type(rows)}, symbol long, content long, at int, window long")
@@ -127,7 +125,8 @@ def _repeats(rows: DataFrame, width: int) -> DataFrame:
     work = new_work_dir(spark, "passages")
     everything = _stretches(rows, width)
     often = everything.groupBy("symbol").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    everything.join(often.select("symbol"), on="symbol", how="left_semi").write.parquet(f"{work}/stretches")
+    # One row per symbol, so the hashed side is small in every partition and the stretches needn't be sorted.
+    everything.join(often.select("symbol").hint("shuffle_hash"), on="symbol", how="left_semi").write.parquet(f"{work}/stretches")
     shared = spark.read.parquet(f"{work}/stretches")
     # The earliest copy of every different stretch.
     shared.groupBy("symbol", "content").agg(F.min(F.struct("id", "sum", "start", "size")).alias("first")).select(
@@ -171,18 +170,19 @@ def remove_passages(docs: DataFrame, text: str = "text", id: str = "doc_id", wid
         for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             found = []
             for data, runs in zip(batch.column(1), batch.column(2)):
-                words = _WORD.findall(unpack(data.as_py()).decode("utf-8", "surrogatepass"))
+                words = unpack(data.as_py()).split()  # at the ASCII blanks
                 n_words = len(words)
                 if runs.is_valid:
                     gone = covered(n_words, *(c.to_numpy() for c in runs.values.flatten()), width)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
-                found.append((n_words, n_words - len(words), " ".join(words)))
+                found.append((n_words, n_words - len(words), b" ".join(words)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.string())))],
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary())))],
                 ["id", "n_words", "n_removed", "kept"])
 
     return joined.select("id", "text", "runs").mapInArrow(
-        cut, f"id {_id_type(rows)}, n_words long, n_removed long, kept string").withColumnRenamed("id", id)
+        cut, f"id {_id_type(rows)}, n_words long, n_removed long, kept binary").withColumn(
+        "kept", F.col("kept").cast("string")).withColumnRenamed("id", id)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,12 +21,10 @@ import numpy as np
 
 ROUNDS = 2
 # Bytes hashed and words parsed at a time.
-BYTES = 1 << 18
+BYTES = 1 << 17
 WORDS = 1 << 19
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
-_SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_CODES = np.random.default_rng(5).integers(1, 1 << 63, (2, 256), np.uint64)
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
 
 
@@ -67,9 +65,11 @@ def word_names(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     while begin < len(data):
         cut = SPACE.search(data, min(begin + BYTES, len(data) - 1))
         part = np.frombuffer(data, np.uint8)[begin : cut.end()]
-        edges = np.flatnonzero(np.diff(_SPACES[part], prepend=True))
+        blank = np.concatenate([[True], (part == 0x20) | ((part >= 0x09) & (part <= 0x0D))])
+        edges = np.flatnonzero(blank[1:] != blank[:-1])
         first, last = edges[::2], edges[1::2]
-        names.append(np.stack([np.maximum(Sums(codes[part], lane).of(first, last), 1) for lane, codes in enumerate(_CODES)]))
+        letters = part.astype(np.uint64)
+        names.append(np.stack([np.maximum(Sums(letters, lane).of(first, last), 1) for lane in (0, 1)]))
         starts.append(first + begin)
         begin = cut.end()
     ends = np.cumsum([len(t) + 1 for t in texts])
