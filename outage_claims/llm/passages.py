@@ -125,8 +125,10 @@ def _repeats(rows: DataFrame, width: int) -> DataFrame:
     work = new_work_dir(spark, "passages")
     everything = _stretches(rows, width)
     often = everything.groupBy("symbol").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    # One row per symbol, so the hashed side is small in every partition and the stretches needn't be sorted.
-    everything.join(often.select("symbol").hint("shuffle_hash"), on="symbol", how="left_semi").write.parquet(f"{work}/stretches")
+    often.select("symbol").write.parquet(f"{work}/symbols")
+    # One row per symbol: small in every partition, so the stretches needn't be sorted, and a frequent one can be split.
+    symbols = spark.read.parquet(f"{work}/symbols").hint("shuffle_hash")
+    everything.join(symbols, on="symbol", how="left_semi").write.parquet(f"{work}/stretches")
     shared = spark.read.parquet(f"{work}/stretches")
     # The earliest copy of every different stretch.
     shared.groupBy("symbol", "content").agg(F.min(F.struct("id", "sum", "start", "size")).alias("first")).select(

@@ -1,9 +1,9 @@
 """Symbols for word sequences by recompression: equal stretches of words get equal symbols, wherever they stand.
 
 A text starts as one symbol per word.  Every round first turns each run of one
-symbol into a symbol of its own, and then joins pairs: a hash splits all symbols
-into two classes, and a symbol of the first class joins a following one of the
-second.  A symbol's name is a hash of its parts' names, so all tasks of a cluster
+symbol into a symbol of its own, and then joins pairs twice: a hash splits all
+symbols into two classes, and a symbol of the first class joins a following one of
+the second.  A symbol's name is a hash of its parts' names, so all tasks of a cluster
 name alike and no dictionary is exchanged.
 
 Whether a pair forms depends only on the symbols beside it.  ``parse`` carries
@@ -19,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 2
+# Rounds that windows of some ten words need; symbols of later ones seldom fit into them.
+ROUNDS = 1
 # Bytes hashed and words parsed at a time.
 BYTES = 1 << 17
 WORDS = 1 << 19
@@ -84,33 +85,44 @@ class Symbols(NamedTuple):
 
 
 def parse(names: np.ndarray, rounds: int = ROUNDS) -> list[Symbols]:
-    """The pairs that each round joins.  Zeros in ``names`` part texts and stand at both ends; they join nothing."""
+    """The pairs joined in each round.  Zeros in ``names`` part texts and stand at both ends; they join nothing."""
     first = np.arange(len(names))
     end = first + 1
     found = []
     for number in range(rounds):
-        # Runs.  That a run ends is seen at the symbols beside it.
-        starts = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (names[1:] == 0)]))
-        size = np.diff(starts, append=len(names))
-        last = starts + size - 1
-        name = names[starts]
-        text = name != 0
-        before, after = np.maximum(starts - 1, 0), np.minimum(last + 1, len(names) - 1)
-        first, end = np.where(text, first[before], first[starts]), np.where(text, end[after], end[last])
-        names = np.where(size > 1, mixed(name + size.astype(np.uint64) * np.uint64(_MULTIPLIERS[0])), name)
-        # Pairs.  A symbol that stays alone has seen the one beside it that it could have joined.
-        second = (mixed(names + np.uint64(number + 1)) & np.uint64(1)).astype(bool)
-        joins = np.concatenate([~second[:-1] & second[1:] & text[:-1] & text[1:], [False]])
-        left = np.flatnonzero(~np.concatenate([[False], joins[:-1]]))
-        joins = joins[left]
-        right, beside = np.minimum(left + 1, len(names) - 1), np.maximum(left - 1, 0)
-        forward, backward = joins | (text[left] & ~second[left]), ~joins & text[left] & second[left]
-        first, end = np.where(backward, first[beside], first[left]), np.where(forward, end[right], end[left])
-        names = np.where(joins, mixed(mixed(names[left]) + names[right]), names[left])
-        found.append(Symbols(names[joins], first[joins], end[joins]))
+        names, first, end = _runs(names, first, end)
+        for classes in range(2):
+            # A symbol that stays alone has seen the one beside it that it could have joined.
+            text = names != 0
+            second = (mixed(names + np.uint64(2 * number + classes + 1)) & np.uint64(1)).astype(bool)
+            starts, closes = text & ~second, text & second
+            joins = np.concatenate([starts[:-1] & closes[1:], [False]])
+            left = np.flatnonzero(np.concatenate([[True], ~joins[:-1]]))
+            joins = joins[left]
+            right, beside = np.minimum(left + 1, len(names) - 1), np.maximum(left - 1, 0)
+            alone = names[left]
+            pair = mixed(mixed(alone[joins]) + names[right[joins]])
+            end = np.where(starts[left], end[right], end[left])
+            first = np.where(closes[left], first[beside], first[left])
+            names = alone
+            names[joins] = pair
+            found.append(Symbols(pair, first[joins], end[joins]))
     return found
 
 
+def _runs(names: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of one symbol as one symbol.  That a run ends is seen at the symbols beside it."""
+    starts = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (names[1:] == 0)]))
+    size = np.diff(starts, append=len(names))
+    last = starts + size - 1
+    name = names[starts]
+    text = name != 0
+    before, after = np.maximum(starts - 1, 0), np.minimum(last + 1, len(names) - 1)
+    long = np.flatnonzero(size > 1)
+    name[long] = mixed(name[long] + size[long].astype(np.uint64) * np.uint64(_MULTIPLIERS[0]))
+    return name, np.where(text, first[before], first[starts]), np.where(text, end[after], end[last])
+
+
 class Stretches(NamedTuple):
     """Neighbouring windows that take the same symbol."""
 
@@ -123,8 +135,9 @@ class Stretches(NamedTuple):
 def stretches(names: np.ndarray, width: int, rounds: int = ROUNDS) -> Stretches:
     """The stretches of texts given as the names of their words (2 x words, zeros between texts and at both ends).
 
-    A window takes the symbol of the lowest round, then of the smallest hash,
-    then the leftmost.  A window that has none is a symbol itself.
+    A window takes the symbol joined first, then that of the smallest hash, then
+    the leftmost.  A window that has none is a symbol itself; in a run of one word,
+    up to ``width`` such windows are one stretch.
     """
     n = len(names[0]) - width + 1
     if n <= 0:
@@ -141,7 +154,11 @@ def stretches(names: np.ndarray, width: int, rounds: int = ROUNDS) -> Stretches:
             np.minimum.at(taken, start[inside], order[inside])
     borders = np.cumsum(np.concatenate([[0], names[0] == 0]))
     whole = borders[width:] == borders[:-width]
-    new = np.concatenate([[True], (taken[1:] != taken[:-1]) | ~whole[:-1]]) | (taken == none)
+    alike = np.cumsum(np.concatenate([[0], names[0][1:] == names[0][:-1]]))
+    run = np.concatenate([[False], alike[width:] - alike[:-width] == width]) & (taken == none)
+    place = np.arange(n)
+    run &= (place - np.maximum.accumulate(np.where(run, 0, place))) % width != 0
+    new = np.concatenate([[True], (taken[1:] != taken[:-1]) | ~whole[:-1]]) | ((taken == none) & ~run)
     start = np.flatnonzero(new & whole)
     size = np.diff(np.flatnonzero(np.concatenate([new | ~whole, [True]])))[whole[np.flatnonzero(new | ~whole)]]
     level = (taken[start] >> np.uint64(60)).astype(np.int64)
