@@ -46,7 +46,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs.correct_and_requery_job(spark, args.tables_dir, [args.page])
+    return jobs.correct_and_requery_job(spark, args.tables_dir, args.page)
 
 
 def main(argv: list[str] | None = None) -> None:

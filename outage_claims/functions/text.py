@@ -78,6 +78,15 @@ def charge_text(u_mrc: Column = None, currency: Column = None, u_currency: Colum
     return F.concat(or_empty(money_text(u_mrc)), F.lit(" "), or_empty(effective_currency(currency, u_currency)))
 
 
+def penalty_amount(u_sla_amnt: Column = None, currency: Column = None, u_currency: Column = None) -> Column:
+    """The corrected penalty amount without its currency code; ``0`` for a missing or empty one."""
+    u_sla_amnt = F.col("u_sla_amnt") if u_sla_amnt is None else u_sla_amnt
+    code = effective_currency(currency, u_currency)
+    amount = F.trim(u_sla_amnt)
+    stripped = F.when(code.isNull() | (code == ""), amount).otherwise(F.replace(amount, code, F.lit("")))
+    return F.coalesce(blank_to_null(stripped), F.lit("0"))
+
+
 def penalty_text(u_sla_amnt: Column = None, currency: Column = None, u_currency: Column = None) -> Column:
     """Corrected penalty amount for claim statements.
 
@@ -88,9 +97,5 @@ def penalty_text(u_sla_amnt: Column = None, currency: Column = None, u_currency:
     effective currency while the penalty names the base one; both are kept as
     the statement has always shown them.
     """
-    u_sla_amnt = F.col("u_sla_amnt") if u_sla_amnt is None else u_sla_amnt
     currency = F.col("currency") if currency is None else currency
-    code = effective_currency(currency, u_currency)
-    amount = F.trim(u_sla_amnt)
-    stripped = F.when(code.isNull() | (code == ""), amount).otherwise(F.replace(amount, code, F.lit("")))
-    return F.concat(F.coalesce(blank_to_null(stripped), F.lit("0")), F.lit(" "), or_empty(currency))
+    return F.concat(penalty_amount(u_sla_amnt, currency, u_currency), F.lit(" "), or_empty(currency))

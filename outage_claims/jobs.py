@@ -18,7 +18,7 @@ from outage_claims.operators import corrections as corr
 from outage_claims.operators import graph, idlists, match, penalty, records
 from outage_claims.operators.dates import checked_runs
 from outage_claims.operators import requests as pending
-from outage_claims.plans import analytics, audits, loading, record_views, report, search, selections, statements
+from outage_claims.plans import analytics, audits, downtime, history, loading, record_views, report, search, selections, statements
 from outage_claims.plans import corrections as correcting
 from outage_claims.plans import requests as lookups
 from outage_claims.session import new_work_dir
@@ -106,6 +106,12 @@ def load_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/curated")
 
 
+def store_tickets_for_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the tickets in which lookups read little, read back."""
+    store = VersionedTable(spark, f"{new_work_dir(spark, 'store_tickets_for_lookup')}/tickets")
+    return store.read(TICKETS, loading.store_for_lookup(_t(spark, tables_dir), store))
+
+
 def load_product_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "load_product_catalogue")
     catalogue = _c(spark, tables_dir)
@@ -250,16 +256,56 @@ def apply_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(TICKETS, version)
 
 
-def correct_and_requery_job(spark: SparkSession, tables_dir: str, batch_ids: list[int] | None = None) -> DataFrame:
-    """Posted pages applied (all, or those named; latest page wins per incident), then the touched SRs re-read once."""
+def correct_and_requery_job(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
+    """One posted page applied alone (the one posted last unless named), then the SRs it touched re-read."""
+    if batch_id is None:
+        last = _k(spark, tables_dir).agg(F.max(F.struct("posted_at", "batch_id"))["batch_id"]).first()[0]
+        batch_id = -1 if last is None else last
     work = new_work_dir(spark, "correct_and_requery")
     store = VersionedTable(spark, f"{work}/tickets")
     return correcting.correct_and_requery(
-        _t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir), store, batch_ids,
+        _t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir), store, [batch_id],
         on_updated=correcting.queue_recalculation(f"{work}/recalculation_queue"),
     )
 
 
+def batch_correction_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posted page answered on its own."""
+    return correcting.batch_correction_pages(_t(spark, tables_dir), _c(spark, tables_dir), _k(spark, tables_dir))
+
+
+def _history(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
+    work = new_work_dir(spark, name)
+    return work, history.write_history(_k(spark, tables_dir), f"{work}/history")
+
+
+def correction_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every correction with the period it was in force, written as a table."""
+    return _history(spark, tables_dir, "correction_history")[1].select(*history.HISTORY_COLUMNS)
+
+
+def claim_statements_to_reissue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work, versions = _history(spark, tables_dir, "claim_statements_to_reissue")
+    return history.statements_to_reissue(versions, _t(spark, tables_dir), _r(spark, tables_dir), f"{work}/events")
+
+
+def corrections_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.reconcile_corrections(_history(spark, tables_dir, "corrections_reconciliation")[1], _t(spark, tables_dir))
+
+
+def wiped_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.wiped_values(_history(spark, tables_dir, "wiped_corrections")[1])
+
+
+def overwritten_claims_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.overwritten_claims(_history(spark, tables_dir, "overwritten_claims")[1], _t(spark, tables_dir))
+
+
+def outdated_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    versions = _history(spark, tables_dir, "outdated_reports")[1]
+    return history.outdated_reports(versions, _t(spark, tables_dir), _runs(spark, tables_dir))
+
+
 def corrections_impact_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correcting.corrections_impact_preview(_t(spark, tables_dir), _k(spark, tables_dir))
 
@@ -272,6 +318,10 @@ def recompute_penalty_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return penalty.recompute_penalty(_t(spark, tables_dir))
 
 
+def penalty_recalculation_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return penalty.penalty_recalculation_check(_t(spark, tables_dir))
+
+
 # ---- pending requests -------------------------------------------------------
 
 def _store_from_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, VersionedTable]:
@@ -294,13 +344,20 @@ def pending_requests_backlog_job(spark: SparkSession, tables_dir: str) -> DataFr
     return pending.pending_backlog(_t(spark, tables_dir))
 
 
+def close_pending_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches whose pending SRs have arrived; the closed SRs are kept beside the tickets."""
+    work = new_work_dir(spark, "close_pending_requests")
+    return lookups.close_pending_requests(
+        _t(spark, tables_dir), _r(spark, tables_dir), VersionedTable(spark, f"{work}/closed"), f"{work}/ready")
+
+
 def search_and_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lookup with the id lists of all requests, against the tickets and their stored additions."""
     work, store = _store_from_source(spark, tables_dir, "search_and_request")
     items = idlists.parse_id_list(_r(spark, tables_dir))
     return lookups.search_and_request_items(
         store, _c(spark, tables_dir), items, use_updated=False, staging_path=f"{work}/appended",
-        on_appended=lambda changed: correcting.queue_recalculation(f"{work}/recalculation_queue")(changed.read(TICKETS)),
+        on_appended=lambda added: added.select("sr_num").write.parquet(f"{work}/recalculation_queue"),
     )
 
 
@@ -338,6 +395,11 @@ def fx_rate_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.fx_rate_consistency(_t(spark, tables_dir))
 
 
+def account_downtime_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "account_downtime_by_month")
+    return downtime.account_downtime_by_month(_t(spark, tables_dir), f"{work}/pieces")
+
+
 def account_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.account_name_variants(_t(spark, tables_dir))
 

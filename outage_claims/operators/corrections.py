@@ -14,6 +14,8 @@ pages twice gives the same table as applying them once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +76,9 @@ def _integer(text: Column) -> Column:
 
 
 def typed_corrections(corrections: DataFrame) -> DataFrame:
-    """Cleaned and typed rows, with ``failing_fields``: numbers that did not read."""
-    cleaned = corrections.select(*PAGE_FIELDS, *[clean_text(f).alias(f) for f in CORRECTION_FORM_FIELDS])
+    """Cleaned and typed rows, with ``failing_fields`` (numbers that did not read) and the row as ``posted``."""
+    cleaned = corrections.select(
+        *PAGE_FIELDS, *[clean_text(f).alias(f) for f in CORRECTION_FORM_FIELDS], F.struct("*").alias("posted"))
     typed = {f: _decimal(F.col(f)) for f in DECIMAL_FIELDS}
     typed.update({f: _integer(F.col(f)) for f in INTEGER_FIELDS})
     failing = F.filter(
@@ -84,7 +87,7 @@ def typed_corrections(corrections: DataFrame) -> DataFrame:
     )
     return cleaned.select(
         *[typed[c].alias(c) if c in typed else F.col(c) for c in LOADED_COLUMNS],
-        failing.alias("failing_fields"),
+        failing.alias("failing_fields"), "posted",
     )
 
 
@@ -97,10 +100,8 @@ def load_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     typed = typed_corrections(corrections)
     good = typed.where(F.size("failing_fields") == 0).select(*LOADED_COLUMNS)
-    bad_keys = typed.where(F.size("failing_fields") > 0).select(
-        "batch_id", "seq", F.col("failing_fields")[0].alias("failing_field"), "failing_fields"
-    ).dropDuplicates(["batch_id", "seq"])
-    quarantine = corrections.join(bad_keys, on=["batch_id", "seq"], how="inner")
+    quarantine = typed.where(F.size("failing_fields") > 0).select(
+        "posted.*", F.col("failing_fields")[0].alias("failing_field"), "failing_fields")
     return good, quarantine
 
 
@@ -122,26 +123,33 @@ def latest_per_incident(first_rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c == "inc_number" else F.col("_l")[c].alias(c) for c in LOADED_COLUMNS])
 
 
-def merge_into_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
+def merge_into_tickets(tickets: DataFrame, latest: DataFrame, lead: Sequence[str] = ()) -> DataFrame:
     """Tickets with the latest correction of their incident applied (same rows, same order of columns).
 
+    Columns named in ``lead``, such as a page, come first and must be equal too.
+
     The correction side has one row per corrected incident.  Spark broadcasts it
     when it is small; in a shuffled join adaptive execution splits a hot
     incident's partition.
     """
     upd = latest.select(
+        *[F.col(c).alias(f"_lead_{c}") for c in lead],
         F.col("inc_number").alias("_inc"),
         *[F.col(src).alias(f"_new_{dst}") for dst, src in TICKET_UPDATES.items()],
         F.col("posted_at").alias("_new_recalculated_time"),
         F.concat(F.lit(" "), F.coalesce(F.col("posted_by"), F.lit(""))).alias("_new_updated_by"),
     )
-    joined = tickets.join(upd, tickets["incident_id"] == F.col("_inc"), "left")
+    same = F.col("incident_id") == F.col("_inc")
+    for c in lead:
+        same = same & (F.col(c) == F.col(f"_lead_{c}"))
+    joined = tickets.join(upd, same, "left")
     hit = F.col("_inc").isNotNull()
     new_values = {dst: F.col(f"_new_{dst}") for dst in TICKET_UPDATES}
     new_values["recalculate"] = F.lit("Y")
     new_values["recalculated_time"] = F.col("_new_recalculated_time")
     new_values["updated_by"] = F.col("_new_updated_by")
     return joined.select(
+        *lead,
         *[F.when(hit, new_values[c]).otherwise(F.col(c)).alias(c) if c in new_values else F.col(c) for c in TICKET_COLUMNS]
     )
 

@@ -58,14 +58,14 @@ def select_by_id_sets(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Rows whose sr_num is any 'sr' item or incident_id any 'inc' item.
 
     Each row is kept once however many items name it, and repeated rows stay
-    repeated: rows taken by SR are left out before the rest are tested by
-    incident.  Both are plain joins, in which Spark splits a hot id.
+    repeated.  The rows are read once and marked by two joins, in which Spark
+    splits a hot id.
     """
-    srs = items_of_kind(items, SR).distinct().toDF("sr_num")
-    incidents = items_of_kind(items, INC).distinct().toDF("incident_id")
-    by_sr = rows.join(srs, on="sr_num", how="left_semi")
-    by_incident = rows.join(incidents, on="incident_id", how="left_semi").join(srs, on="sr_num", how="left_anti")
-    return by_sr.unionByName(by_incident)
+    named = rows
+    for kind, column in ((SR, "sr_num"), (INC, "incident_id")):
+        ids = items_of_kind(items, kind).distinct().select(F.col("item").alias(column), F.lit(True).alias(f"_by_{kind}"))
+        named = named.join(ids, on=column, how="left")
+    return named.where(F.coalesce(f"_by_{SR}", f"_by_{INC}")).select(*rows.columns)
 
 
 def select_by_id_lists(rows: DataFrame, sr_ids: list[str], inc_ids: list[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def usable_products(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(F.col("product").isNotNull() & (F.col("product") != "")).select("product")
 
 
-def _text_products(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
+def text_products(texts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every (asset text, product) pair for the distinct upper-case texts in column ``_asset_upper``."""
     text, name = F.col(_ASSET_UP), F.col(_PRODUCT_UP)
     products = usable_products(catalogue).select("product", F.upper("product").alias(_PRODUCT_UP))
@@ -52,7 +52,7 @@ def product_pairs(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset
     catalogue also gives two rows), or null -- one row -- when nothing matches.
     """
     rows = rows.withColumn(_ASSET_UP, F.upper(F.col(asset_col)))
-    hits = _text_products(rows.select(_ASSET_UP).distinct(), catalogue)
+    hits = text_products(rows.select(_ASSET_UP).distinct(), catalogue)
     return rows.join(hits, on=_ASSET_UP, how="left").drop(_ASSET_UP)
 
 
@@ -118,14 +118,16 @@ def label_by_asset(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asse
     labels are found once per distinct text and joined back -- repeated rows
     stay repeated and no row identity is needed.
     """
-    assets = rows.select(F.col(asset_col).alias("_asset")).where(F.col("_asset").isNotNull()).distinct()
-    pairs = product_pairs(assets, catalogue, asset_col="_asset")
+    rows = rows.withColumn(_ASSET_UP, F.upper(F.col(asset_col)))
     name = F.upper("product") if upper_case else F.col("product")
     rank = F.struct((-F.length("product")).alias("_neg_length"), name.alias("_product"))
-    labels = (
-        pairs.where(F.col("product").isNotNull())
-        .groupBy("_asset")
-        .agg(F.min(rank)["_product"].alias("product"))
-    )
-    joined = rows.join(labels, rows[asset_col] == labels["_asset"], "left")
-    return joined.drop("_asset")
+    labels = text_products(rows.select(_ASSET_UP).distinct(), catalogue).groupBy(_ASSET_UP).agg(
+        F.min(rank)["_product"].alias("product"))
+    return rows.join(labels, on=_ASSET_UP, how="left").drop(_ASSET_UP)
+
+
+def flag_matched(rows: DataFrame, catalogue: DataFrame, asset_col: str = "asset_description") -> DataFrame:
+    """Rows with ``matched``: does any catalogue product occur in the asset text."""
+    rows = rows.withColumn(_ASSET_UP, F.upper(F.col(asset_col)))
+    hits = text_products(rows.select(_ASSET_UP).distinct(), catalogue).select(_ASSET_UP, F.lit(True).alias("_hit")).distinct()
+    return rows.join(hits, on=_ASSET_UP, how="left").withColumn("matched", F.col("_hit").isNotNull()).drop(_ASSET_UP, "_hit")

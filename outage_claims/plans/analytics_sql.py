@@ -125,3 +125,37 @@ SELECT clerk, month, count(*) AS records, avg(days) AS avg_days, max(days) AS ma
     (epoch_us(recalculated_time) - epoch_us({q.event_time('created')})) / 86400000000.0 AS days
   FROM ({RECORDS}) WHERE updated_by IS NOT NULL AND recalculated_time IS NOT NULL
 ) WHERE days IS NOT NULL GROUP BY clerk, month"""
+
+# Each piece of an outage adds the time that no earlier piece of the account and month reaches.
+ACCOUNT_DOWNTIME_BY_MONTH_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT account_number, incident_id, {q.event_time('created')} AS b, {q.resolved_ts()} AS e
+  FROM tickets WHERE {q.real_record()} AND account_number IS NOT NULL AND {q.resolved_ts()} > {q.event_time('created')}),
+m AS (SELECT *, unnest(generate_series(date_trunc('month', b), date_trunc('month', e), INTERVAL 1 MONTH)) AS month FROM o),
+p AS (SELECT account_number, incident_id, CAST(month AS DATE) AS month, epoch(greatest(b, month)) AS b,
+        epoch(least(e, month + INTERVAL 1 MONTH)) AS e FROM m),
+r AS (SELECT *, max(e) OVER (PARTITION BY account_number, month ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM p WHERE e > b)
+SELECT account_number, month, CAST(sum(greatest(0, e - greatest(b, coalesce(reach, b)))) AS BIGINT) AS downtime_secs,
+  count(DISTINCT incident_id) AS incidents
+FROM r GROUP BY account_number, month"""
+
+_PERCENT = "regexp_replace(trim(u_sla_percentage, ' '), '%$', '')"
+_NUMBER = "'^-?[0-9]{1,12}([.][0-9]{1,4})?$'"
+_AMOUNT = f"trim(left({q.penalty()}, length({q.penalty()}) - length(' ' || coalesce(currency, ''))), ' ')"
+
+PENALTY_RECALCULATION_CHECK_SQL = f"""
+WITH c AS (
+  SELECT sr_num, incident_id, service_id, u_mrc, u_sla_percentage, u_tttr_mins, u_sla_amnt,
+    round(CAST(CASE WHEN regexp_matches({_AMOUNT}, {_NUMBER}) THEN {_AMOUNT} END AS DECIMAL(18,4)), 2) AS stored,
+    CAST(CASE WHEN regexp_matches({_PERCENT}, {_NUMBER}) THEN {_PERCENT} END AS DECIMAL(16,4)) AS pct
+  FROM tickets WHERE {q.real_record()} AND recalculate = 'Y'),
+d AS (
+  SELECT * EXCLUDE (stored, pct), CAST(stored AS DECIMAL(18,2)) AS stored_penalty,
+    CASE WHEN u_tttr_mins <= 0 THEN 0 WHEN u_tttr_mins > 0 AND pct BETWEEN 0 AND 100
+      THEN CAST(round(u_mrc * CAST(pct AS DECIMAL(7,4)) * CAST(0.01 AS DECIMAL(3,2)), 2) AS DECIMAL(18,2)) END AS expected_penalty
+  FROM c)
+SELECT *, stored_penalty - expected_penalty AS difference,
+  CASE WHEN stored_penalty IS NULL OR expected_penalty IS NULL THEN 'unreadable'
+    WHEN abs(stored_penalty - expected_penalty) <= 0.01 THEN 'match' ELSE 'differs' END AS result
+FROM d"""

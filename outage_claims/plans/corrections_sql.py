@@ -2,7 +2,6 @@
 
 from outage_claims.functions import sql_fragments as q
 from outage_claims.plans.loading_sql import LOADED_CORRECTIONS
-from outage_claims.plans.search_sql import _updated_select, _winners
 from outage_claims.sources.schemas import TICKET_COLUMNS
 
 FIRST_ROWS = f"""
@@ -37,12 +36,6 @@ APPLY_CORRECTIONS_SQL = f"""
 SELECT {', '.join(_merged_column(c) for c in TICKET_COLUMNS)}
 FROM tickets t LEFT JOIN ({LATEST}) l ON t.incident_id = l.inc_number"""
 
-CORRECT_AND_REQUERY_ALL_PAGES_SQL = f"""
-WITH applied AS ({APPLY_CORRECTIONS_SQL}),
-srs AS (SELECT DISTINCT sr FROM ({FIRST_ROWS}) WHERE sr IS NOT NULL),
-{_winners(f"SELECT * FROM applied WHERE {q.real_record()} AND sr_num IN (SELECT sr FROM srs)", ['sr_num', 'incident_id'])}
-SELECT {_updated_select(with_iso=False)} FROM w"""
-
 _T = "CAST({} AS VARCHAR)"
 
 CORRECTION_DIFF_SQL = f"""

@@ -15,6 +15,7 @@ from outage_claims.functions import text as tx
 from outage_claims.functions import times as tm
 from outage_claims.operators.corrections import load_corrections
 from outage_claims.sources.schemas import TICKET_COLUMNS
+from outage_claims.sources.store import VersionedTable
 
 TIME_TEXT_COLUMNS = ["created", "last_restored", "last_resolved", "closed"]
 
@@ -63,3 +64,22 @@ def load_corrections_to(corrections: DataFrame, loaded_path: str, quarantine_pat
     good, bad = load_corrections(corrections)
     good.write.parquet(loaded_path)
     bad.write.parquet(quarantine_path)
+
+
+# Bytes of a row group: what a lookup reads at least.
+LOOKUP_BLOCK = 8 << 20
+
+
+def store_for_lookup(tickets: DataFrame, store: VersionedTable, block: int = LOOKUP_BLOCK) -> int:
+    """Write all tickets so that a lookup of a few SRs or incidents reads only small parts of them.
+
+    Rows are sorted by SR over the whole table, so Parquet's statistics leave few
+    row groups for one SR.  A Bloom filter per row group tells which may hold an
+    incident.  Returns the version of ``store``, which is current once complete.
+    """
+    order = ["sr_num", "incident_id"]
+    return store.write_next(tickets.repartitionByRange(*order).sortWithinPartitions(*order), **{
+        "parquet.block.size": str(block),
+        "parquet.bloom.filter.enabled#incident_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    })

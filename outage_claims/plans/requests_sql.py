@@ -17,3 +17,12 @@ SELECT sr_num, count(*) FILTER (WHERE incident_id = 'New Record') AS pending_row
   count(*) FILTER (WHERE incident_id = 'New Record_Done') AS done_rows,
   coalesce(bool_or({q.real_record()}), false) AS loaded
 FROM tickets GROUP BY sr_num HAVING count(*) FILTER (WHERE incident_id = 'New Record') > 0"""
+
+_READY = f"""
+SELECT sr_num, count(DISTINCT incident_id) AS incidents FROM tickets
+WHERE {q.real_record()} AND sr_num IN (SELECT sr_num FROM tickets WHERE incident_id = 'New Record') GROUP BY sr_num"""
+
+CLOSE_PENDING_REQUESTS_SQL = f"""
+SELECT DISTINCT i.request_id, r.sr_num, s.user_name, s.requested_at, r.incidents
+FROM ({q.ID_ITEMS.format(src='search_requests')}) i JOIN ({_READY}) r ON i.kind = 'sr' AND i.item = r.sr_num
+JOIN search_requests s ON s.request_id = i.request_id"""
