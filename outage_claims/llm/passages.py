@@ -143,6 +143,8 @@ def _repeats(rows: DataFrame, width: int) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1L, at)")).alias("late"))
     judged = contents.select("symbol", "content", F.col("id").alias("first")).join(late, on=["symbol", "content"], how="left")
     bits = F.when(F.col("id") > F.col("first"), F.expr("shiftleft(1L, size) - 1")).otherwise(F.col("late"))
+    judged.write.parquet(f"{work}/judged")
+    judged = spark.read.parquet(f"{work}/judged")
     return shared.join(judged, on=["symbol", "content"]).select("id", "sum", "start", bits.alias("windows")).where(
         "windows <> 0").groupBy("id", "sum").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 

@@ -315,9 +315,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", leng
         "row", _cutter(length)("packed", "runs").alias("kept"))
 
 
-def drop_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length: int = LENGTH,
+                 anchor: int | None = None) -> DataFrame:
     """``docs`` with repeated strings cut out of the text.
 
+    ``anchor`` is three quarters of ``length`` unless given.
+
     Where a cut splits a character, its remaining bytes go too.
     """
 
@@ -325,7 +328,7 @@ def drop_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length
     def decoded(data: pd.Series) -> pd.Series:
         return data.map(lambda b: b.decode("utf-8", "ignore"))
 
-    cut = remove_repeats(docs, text, id, length)
+    cut = remove_repeats(docs, text, id, length, anchor or length * 3 // 4)
     return cut.select(*(decoded("kept.bytes").alias(c) if c == text else F.col("row")[c].alias(c)
                         for c in docs.columns))
 
