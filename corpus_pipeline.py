@@ -4,6 +4,10 @@ Every stage takes the session, the documents its predecessor kept, and the
 folder of the other tables.  ``run`` writes each stage's result to the shared
 folder and reads it again for the next, so a lost executor costs at most the
 stage at hand.
+
+Null and empty texts pass all stages but the last as texts without words: one of
+them stays.  Repeated rows count as exact duplicates.  Empty tables give an empty
+result, and other columns are handed on up to the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from outage_claims.llm.suffix_dedup import drop_repeats
 from outage_claims.session import new_work_dir
 
 
+# Fifty short words.
+PASSAGE_BYTES = 200
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like the documents labelled good."""
     return keep_accepted(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -34,8 +42,8 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the long passages that other places repeat."""
-    return drop_repeats(docs)
+    """Documents without the passages of some fifty words or more that other places repeat."""
+    return drop_repeats(docs, length=PASSAGE_BYTES)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
