@@ -284,7 +284,9 @@ def removed_spans(runs: list[tuple[int, int]], length: int) -> list[tuple[int, i
     return [(a, b) for a, b in spans]
 
 
-def _cutter(length: int) -> Column:
+def _cutter(length: int, whole: bool = False) -> Column:
+    """The remaining bytes, of ``whole`` characters only if asked for, the size before, and the removed ranges."""
+
     @F.pandas_udf("bytes binary, n_bytes long, spans array<struct<start:long,end:long>>")
     def cut(packed: pd.Series, runs: pd.Series) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -293,6 +295,8 @@ def _cutter(length: int) -> Column:
             spans = [] if found is None else removed_spans([(r["start"], r["size"]) for r in found], length)
             edges = [0, *(x for span in spans for x in span), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            if whole:
+                kept = kept.decode("utf-8", "ignore").encode()
             out.append((kept, len(data), [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["bytes", "n_bytes", "spans"])
 
@@ -300,11 +304,12 @@ def _cutter(length: int) -> Column:
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length: int = LENGTH,
-                   anchor: int = ANCHOR) -> DataFrame:
+                   anchor: int = ANCHOR, whole: bool = False) -> DataFrame:
     """Per row of ``docs``: ``row`` (its other columns) and ``kept``.
 
     ``kept`` holds the remaining bytes, the number of bytes before, and the
-    removed byte ranges (start, end).
+    removed byte ranges (start, end).  Where a cut splits a character, its remaining
+    bytes stay, unless ``whole`` characters are asked for.
     """
     content = F.coalesce(docs[text], F.lit(""))
     others = F.struct(*(docs[c] for c in docs.columns if c != text))
@@ -312,7 +317,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", leng
                        compressed(content).alias("packed"))
     runs = _repeats(_keyed(docs, text, id), length, anchor)
     return rows.join(runs, on=F.expr("id <=> text_id AND sum = text_sum"), how="left").select(
-        "row", _cutter(length)("packed", "runs").alias("kept"))
+        "row", _cutter(length, whole)("packed", "runs").alias("kept"))
 
 
 def drop_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length: int = LENGTH,
@@ -323,13 +328,8 @@ def drop_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", length
 
     Where a cut splits a character, its remaining bytes go too.
     """
-
-    @F.pandas_udf("string")
-    def decoded(data: pd.Series) -> pd.Series:
-        return data.map(lambda b: b.decode("utf-8", "ignore"))
-
-    cut = remove_repeats(docs, text, id, length, anchor or length * 3 // 4)
-    return cut.select(*(decoded("kept.bytes").alias(c) if c == text else F.col("row")[c].alias(c)
+    cut = remove_repeats(docs, text, id, length, anchor or length * 3 // 4, whole=True)
+    return cut.select(*(F.col("kept.bytes").cast("string").alias(c) if c == text else F.col("row")[c].alias(c)
                         for c in docs.columns))
 
 
