@@ -253,6 +253,9 @@ def _repeats(rows: DataFrame, length: int, anchor: int) -> DataFrame:
     work = new_work_dir(spark, "suffix_dedup")
     everything = _stretches(rows, length, anchor)
     often = everything.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Read back, the frequent anchors are a plain table, and Spark can split an anchor that very many stretches share.
+    often.write.parquet(f"{work}/anchors")
+    often = spark.read.parquet(f"{work}/anchors")
     everything.join(often, on="anchor", how="left_semi").write.parquet(f"{work}/stretches")
     shared = spark.read.parquet(f"{work}/stretches")
     contents = shared.groupBy("anchor", "content").agg(
