@@ -78,7 +78,7 @@ def learn(texts: DataFrame) -> dict[str, np.ndarray]:
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """``docs`` without its text column, plus lang_pred and score (the cosine, at least 0)."""
+    """``docs`` without its text column, plus lang_pred and score (the cosine, at least 0), which replace columns of these names."""
     langs = sorted(prototypes)
     unit = np.stack([prototypes[k] / np.linalg.norm(prototypes[k]) for k in langs]).astype(np.float32) if langs else None
 
@@ -102,7 +102,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "te
                 [*batch.columns[:-1], pa.array(preds, pa.string()), pa.array(scores, pa.float64())],
                 names=[*batch.schema.names[:-1], "lang_pred", "score"])
 
-    rest = [c for c in docs.columns if c != text]
+    rest = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
     return docs.select(*rest, text).mapInArrow(predicted, f"{kinds}, lang_pred string, score double")
 

@@ -176,3 +176,11 @@ def test_chances_of_all_words_sum_to_one():
     state = np.repeat(np.random.default_rng(1).standard_normal((1, gru.HIDDEN)), len(symbols), axis=0).astype(np.float32)
     logs = network.log_chances(state, symbols) + vocabulary.log_shares(np.concatenate([counts, np.zeros(len(unseen))]), symbols)
     assert np.isclose(np.exp(logs).sum(), 1, atol=1e-3)
+
+
+def test_language_replaces_columns_of_its_own_names(spark):
+    docs = spark.createDataFrame([("the cat and the dog", "en", 7, "x"), ("der Hund und die Katze", "de", 8, "y")],
+                                 "text string, lang string, score int, lang_pred string")
+    found = language.identify(docs, language.learn(docs.select("lang", "text")))
+    assert found.columns == ["lang", "lang_pred", "score"]
+    assert all(r["lang"] == r["lang_pred"] and 0 < r["score"] <= 1 for r in found.collect())
