@@ -5,11 +5,13 @@ A turn is written as ``<|im_start|>role``, a line break, its text and
 text can pose as a mark; ``unescape`` reverses this exactly.
 
 A conversation is cut between turns into windows.  The running sum of its
-turns' tokens says in which window a turn is new.  Every window starts with the
+turns' tokens says in which window a turn is new: a stretch of the sum as long
+as the budget makes one window, and its last turn, which may reach into the next
+stretch, gets a window of its own where it doesn't fit.  Every window starts with the
 conversation's system turn, if it opens with one, and repeats the last turns of
 the window before it, as far as the history limit allows.  Only the assistant
 texts that are new in a window are targets, so each is learned once.  A single
-turn is never split, even if it alone exceeds the budget.
+turn is never split; only such a turn can exceed the budget.
 
 Turns are ordered by turn number, then role and text; null roles and texts
 count as empty, a null turn number comes first, and repeated rows are turns of
@@ -56,8 +58,9 @@ def chat_windows(turns: DataFrame, new_tokens: int = NEW_TOKENS, history_tokens:
     numbered = written.withColumn("tokens", tokens(F.col("written"))).select(
         "*", F.row_number().over(by_turn).alias("place"), F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
     system = (F.col("place") == 1) & (F.col("role") == "system")
-    filled = numbered.withColumn("system", system).withColumn("slot", F.floor(F.col("start") / new_tokens))
-    in_order = Window.partitionBy("conv_id").orderBy("slot")
+    filled = numbered.withColumn("system", system).withColumn("slot", F.floor(F.col("start") / new_tokens)).withColumn(
+        "over", F.col("start") + F.col("tokens") - F.min("start").over(Window.partitionBy("conv_id", "slot")) > new_tokens)
+    in_order = Window.partitionBy("conv_id").orderBy("slot", "over")
     whole = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = filled.withColumn("window", F.dense_rank().over(in_order) - 1).select(
         "*", F.max("window").over(whole).alias("last"),

@@ -113,6 +113,19 @@ def test_chat_windows_read_back_as_the_conversations(spark):
     assert chat.read_back(chat.chat_windows(turns.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[1000] * 9, [1500, 30, 30, 1500], [5000, 10, 10, 5000, 10], [700, 800, 900, 1, 1536]])
+def test_only_a_single_turn_exceeds_the_budget(spark, sizes):
+    """The turns are made up for the test, with ``sizes`` in tokens."""
+    marks = len("<|im_start|>user\n<|im_end|>\n")
+    turns = spark.createDataFrame([(1, t, "user", "x" * max(0, 4 * n - marks)) for t, n in enumerate(sizes)],
+                                  "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(turns, new_tokens=1536, history_tokens=0).orderBy("window").collect()
+    held = [[-(-(t.end - t.start + marks) // 4) for t in w.turns if t.new] for w in windows]
+    assert [n for own in held for n in own] == [max(n, -(-marks // 4)) for n in sizes]
+    assert all(len(own) == 1 or sum(own) <= 1536 for own in held)
+    assert [w.window for w in windows] == list(range(len(windows)))
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(0)
     network = gru.GatedNetwork()
