@@ -21,7 +21,8 @@ scoring, the state is carried along from window to window, so a text of any
 length is scored whole.
 
 Null counts as the empty text, which is one end token; repeated rows are scored
-alike; without any training text all words are unknown and the network keeps its
+alike; of equally frequent words the first in byte order counts as more common;
+columns other than the id and the text are left out, whatever their names; without any training text all words are unknown and the network keeps its
 initial weights.  An empty table gives an empty result.
 """
 
@@ -76,11 +77,6 @@ class Vocabulary:
     tokens: np.ndarray
     once: np.ndarray
 
-    def symbols(self, tokens: list[bytes]) -> np.ndarray:
-        """Common words as their number, others as FREQUENT plus their class."""
-        common = self.common
-        return np.array([common[w] if w in common else FREQUENT + rare_class(w) for w in tokens], np.int32)
-
     def log_shares(self, counts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural log of each rare token's chance within its class (0 for common words)."""
         rare = symbols >= FREQUENT

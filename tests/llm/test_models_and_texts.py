@@ -8,6 +8,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -185,12 +186,49 @@ def test_chances_of_all_words_sum_to_one():
     vocabulary = gru.Vocabulary(common, tokens, once)
     network = gru.GatedNetwork()
     unseen = [next(w for w in (b"new%d" % i for i in range(10**6)) if gru.rare_class(w) == k) for k in range(gru.RARE_CLASSES)]
-    symbols = vocabulary.symbols(words + unseen)
+    symbols = np.array([common.get(w, gru.FREQUENT + gru.rare_class(w)) for w in words + unseen])
     state = np.repeat(np.random.default_rng(1).standard_normal((1, gru.HIDDEN)), len(symbols), axis=0).astype(np.float32)
     logs = network.log_chances(state, symbols) + vocabulary.log_shares(np.concatenate([counts, np.zeros(len(unseen))]), symbols)
     assert np.isclose(np.exp(logs).sum(), 1, atol=1e-3)
 
 
+def test_scores_carry_the_state_through_whole_texts():
+    """Texts of many lengths, scored side by side, get what one plain pass over each gives."""
+    rng = np.random.default_rng(2)
+    network = gru.GatedNetwork(frequency=rng.integers(0, 1000, gru.FREQUENT + gru.RARE_CLASSES))
+    texts = [rng.integers(0, gru.FREQUENT + gru.RARE_CLASSES, n).astype(np.int16) for n in (1, 40, 16, 17, 300, 1, 33)]
+    w, h = {k: v.astype(np.float64) for k, v in network.weights.items()}, gru.HIDDEN
+    logistic = lambda x: 1 / (1 + np.exp(-x))
+    chance = lambda x, at: np.exp(x[at]) / np.exp(x).sum()
+    for text, score in zip(texts, network.score(texts, 5)):
+        state, last, want = np.zeros(h), 5, 0.0
+        for symbol in text:
+            read, kept = w["read"][last], state @ w["keep"]
+            update, reset = logistic(read[:h] + kept[:h]), logistic(read[h:2 * h] + kept[h:2 * h])
+            state = update * state + (1 - update) * np.tanh(read[2 * h:] + reset * kept[2 * h:])
+            k, at = divmod(int(symbol), gru.CLASS_WORDS)
+            want += np.log(chance(state @ w["class"] + w["class_bias"], k))
+            want += np.log(chance(state @ w["symbol"][k] + w["symbol_bias"][k], at))
+            last = symbol
+        assert np.isclose(score, want, rtol=1e-4)
+
+
+@pytest.mark.parametrize("texts", [["a b A", None, "", " b\n", "\x0b c\x1cd \x85É é"], ["a", "b a"], [" "], [None]])
+def test_words_are_split_at_ascii_white_space(texts):
+    found, numbers = gru._numbered(pa.array(["left out", *texts], pa.string())[1:])
+    found = found.to_pylist()
+    assert len(set(found)) == len(found)
+    assert [[found[n] for n in own] for own in numbers] == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
+def test_scores_of_repeated_rows_and_tables_with_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, "x"), (1, "a b c", 8, "y"), (2, "c b a", 9, None), (None, None, None, None)],
+                                 "doc_id long, text string, score int, block string")
+    found = gru.score_texts(docs, F.col("score") > 7).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in found) == [(0, 1, 8), (1, 4, 8), (1, 4, 8), (2, 4, 8)]
+    assert len({r.score for r in found if r.doc_id == 1}) == 1
+
+
 def test_language_replaces_columns_of_its_own_names(spark):
     docs = spark.createDataFrame([("the cat and the dog", "en", 7, "x"), ("der Hund und die Katze", "de", 8, "y")],
                                  "text string, lang string, score int, lang_pred string")
