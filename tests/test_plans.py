@@ -1,7 +1,10 @@
-"""Physical plans: equality joins, pushed filters, partial aggregation, no Python."""
+"""Physical plans: equality joins, pushed filters, partial aggregation, no Python, no work per request."""
+
+import re
 
 from outage_claims.operators import match
-from outage_claims.plans import report, search
+from outage_claims.plans import history, report, search, statements
+from outage_claims.session import new_work_dir
 from outage_claims.sources import tables
 from tests.conftest import tables_dir
 
@@ -36,3 +39,13 @@ def test_scan_reads_only_needed_columns(spark):
     t, c = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF)
     plan = _plan(match.match_products(t, c))
     assert "ReadSchema: struct<sr_num:string,incident_id:string,asset_description:string>" in plan
+
+
+def _aggregates(df, key):
+    """The aggregates of a plan whose keys include ``key``."""
+    return [a for a in re.findall(r"Aggregate\(keys?=\[.*", _plan(df)) if key in a.split("], functions")[0]]
+
+
+def test_winners_are_found_once_for_all_search_requests(spark):
+    t, c, r = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF), tables.read_search_requests(spark, SF)
+    assert not any("min(" in a for a in _aggregates(search.batch_search(t, c, r), "request_id"))
