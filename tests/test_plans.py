@@ -49,3 +49,8 @@ def _aggregates(df, key):
 def test_winners_are_found_once_for_all_search_requests(spark):
     t, c, r = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF), tables.read_search_requests(spark, SF)
     assert not any("min(" in a for a in _aggregates(search.batch_search(t, c, r), "request_id"))
+
+
+def test_records_are_compared_once_for_all_report_runs(spark):
+    t, c, r = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF), tables.read_report_runs(spark, SF)
+    assert not any("min(" in a for a in _aggregates(report.report_runs_batch(t, c, r), "run_id"))
