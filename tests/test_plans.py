@@ -54,3 +54,8 @@ def test_winners_are_found_once_for_all_search_requests(spark):
 def test_records_are_compared_once_for_all_report_runs(spark):
     t, c, r = tables.read_tickets(spark, SF), tables.read_catalogue(spark, SF), tables.read_report_runs(spark, SF)
     assert not any("min(" in a for a in _aggregates(report.report_runs_batch(t, c, r), "run_id"))
+
+
+def test_statements_are_made_once_for_all_requests(spark):
+    t, r = tables.read_tickets(spark, SF), tables.read_search_requests(spark, SF)
+    assert not any("account_name" in a or "customer_name" in a for a in _aggregates(statements.batch_claim_statements(t, r), "request_id"))
