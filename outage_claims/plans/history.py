@@ -7,7 +7,7 @@ their place by time, so the order in which pages are read changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outage_claims.functions.text import blank_to_null, money_text
@@ -135,23 +135,28 @@ def outdated_reports(history: DataFrame, tickets: DataFrame, runs: DataFrame) ->
 
     The version in force at the run decides whether the report listed a record;
     a record without one was listed by its stored correction time.  Runs meet
-    corrections by calendar month.
+    corrections by calendar month.  Every listed row is found once, so the rows of
+    all runs need no grouping.
     """
     valid = checked_runs(runs).where("reason IS NULL").select(
-        "run_id", "user_name", "requested_at", "_start", "_end",
+        "run_id", "user_name", "requested_at", "_start", "_end").distinct().select("*",
         F.explode(F.expr("sequence(trunc(_start, 'month'), trunc(_end, 'month'), interval 1 month)")).alias("_month"))
     records = exclude_placeholders(tickets).select("sr_num", "incident_id", "recalculated_time").distinct()
+    last = last_versions(history).select(
+        F.col("inc_number").alias("incident_id"), F.col("version").alias("last"), F.col("valid_from").alias("last_corrected"))
     replaced = history.where("valid_to IS NOT NULL").select(
-        F.col("inc_number").alias("incident_id"), F.col("valid_from").alias("listed"), F.col("valid_to").alias("next"), "version")
+        F.col("inc_number").alias("incident_id"), F.col("valid_from").alias("listed"), F.col("valid_to").alias("next"),
+        "version").join(last, on="incident_id")
     by_version = _listed(replaced, valid).join(records.select("sr_num", "incident_id").distinct(), on="incident_id")
     first = history.where("version = 1").select(
-        F.col("inc_number").alias("incident_id"), F.col("valid_from").alias("next"), F.lit(0).alias("version"))
-    by_record = _listed(records.join(first, on="incident_id").withColumnRenamed("recalculated_time", "listed"), valid)
-    last = last_versions(history).select(
-        F.col("inc_number").alias("incident_id"), F.col("version").alias("last"), F.col("valid_from").alias("last_corrected"))
-    return by_version.unionByName(by_record).groupBy("run_id", "sr_num", "incident_id", "user_name", "_start", "_end", "version").agg(
-        F.max("listed").alias("listed_time")).join(last, on="incident_id").select(
-        "run_id", F.col("sr_num").alias("sr"), F.col("incident_id").alias("inc_number"), "user_name", "listed_time",
+        F.col("inc_number").alias("incident_id"), F.col("valid_from").alias("next"), F.lit(0).alias("version")).join(last, on="incident_id")
+    # Of several correction times of one SR and incident, a run lists the latest.
+    later = F.lead("recalculated_time").over(Window.partitionBy("sr_num", "incident_id").orderBy("recalculated_time"))
+    times = records.withColumn("_later", later).join(first, on="incident_id").withColumnRenamed("recalculated_time", "listed")
+    later_listed = (F.col("_later") <= F.col("requested_at")) & (F.to_date("_later") <= F.col("_end"))
+    by_record = _listed(times, valid).where(~F.coalesce(later_listed, F.lit(False))).drop("_later")
+    return by_version.unionByName(by_record).select(
+        "run_id", F.col("sr_num").alias("sr"), F.col("incident_id").alias("inc_number"), "user_name", F.col("listed").alias("listed_time"),
         (F.col("last") - F.col("version")).cast("bigint").alias("corrections"), "last_corrected",
         F.to_date("last_corrected").between(F.col("_start"), F.col("_end")).alias("still_listed"))
 

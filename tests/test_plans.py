@@ -59,3 +59,9 @@ def test_records_are_compared_once_for_all_report_runs(spark):
 def test_statements_are_made_once_for_all_requests(spark):
     t, r = tables.read_tickets(spark, SF), tables.read_search_requests(spark, SF)
     assert not any("account_name" in a or "customer_name" in a for a in _aggregates(statements.batch_claim_statements(t, r), "request_id"))
+
+
+def test_outdated_report_rows_need_no_grouping(spark):
+    versions = history.write_history(tables.read_corrections(spark, SF), new_work_dir(spark, "test"))
+    found = history.outdated_reports(versions, tables.read_tickets(spark, SF), tables.read_report_runs(spark, SF))
+    assert not any("incident_id" in a for a in _aggregates(found, "run_id"))
