@@ -143,6 +143,14 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(x, y - x) for x, y in zip(edges, edges[1:]) if y > x)
 
 
+def _packed(links: pa.Table) -> bytes:
+    """The table compressed.  Spark holds many chunks at a time, and as arrays their links take several times the memory."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, links.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(links)
+    return sink.getvalue().to_pybytes()
+
+
 def _aligned(rows: DataFrame, ranks_file: str, pieces_file: str) -> DataFrame:
     """Per chunk: its documents, its different pairs with their links, and each document's part in them."""
     for file in (ranks_file, pieces_file):
@@ -163,14 +171,15 @@ def _aligned(rows: DataFrame, ranks_file: str, pieces_file: str) -> DataFrame:
             each = [chunk.column(0), *(pa.array(sizes[n], t.type) for n, t in zip(list(sizes), list(docs.value_type)[1:]))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), one(pa.StructArray.from_arrays(each, ["id", *sizes])), one(pairs.dictionary),
-                 one(totals["n_sum"].combine_chunks()), one(links["doc"].combine_chunks()), one(pairs.indices),
-                 one(links["n"].combine_chunks())], ["chunk", "docs", "pairs", "links", "doc", "at", "n"])
+                 one(totals["n_sum"].combine_chunks()),
+                 pa.array([_packed(pa.table({"doc": links["doc"], "at": pairs.indices, "n": links["n"]}))])],
+                ["chunk", "docs", "pairs", "links", "parts"])
             number += 1
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         found, f"chunk long, docs array<struct<id:{kind},n_a:long,n_b:long,n_groups:long,groups_sha256:string>>, "
-               "pairs array<long>, links array<long>, doc array<int>, at array<int>, n array<long>")
+               "pairs array<long>, links array<long>, parts binary")
 
 
 def _scored(chunks: DataFrame, kind: str) -> DataFrame:
@@ -179,13 +188,13 @@ def _scored(chunks: DataFrame, kind: str) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                docs, doc, at, n, totals = (batch.column(c)[row].values for c in range(5))
+                docs, totals = batch.column(0)[row].values, batch.column(2)[row].values
+                doc, at, n = (c.to_numpy() for c in pa.ipc.open_stream(batch.column(1)[row].as_buffer()).read_all().columns)
                 columns = docs.flatten()
                 count, best = np.zeros((2, 0 if totals is None else len(totals)), np.int64)
                 if len(count):
                     where, counts, bests = totals.flatten()
                     count[where.to_numpy()], best[where.to_numpy()] = counts.to_numpy(), bests.to_numpy()
-                at, n, doc = at.to_numpy(), n.to_numpy(), doc.to_numpy()
                 n_best, total = np.zeros((2, len(docs)), np.int64)
                 np.add.at(n_best, doc, n * best[at])
                 np.add.at(total, doc, n * count[at])
@@ -193,7 +202,7 @@ def _scored(chunks: DataFrame, kind: str) -> DataFrame:
                     [*columns[:4], columns[3], pa.array(n_best), pa.array(total), columns[4]],
                     ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return chunks.select("docs", "doc", "at", "n", "totals").mapInArrow(
+    return chunks.select("docs", "parts", "totals").mapInArrow(
         scored, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 

@@ -67,3 +67,11 @@ def test_blank_texts_and_empty_tables(spark):
     assert alignment.align_texts(docs, *files())[0].count() == 0
     blank = spark.createDataFrame([("a", None), ("b", "")], "doc_id string, text string")
     assert sorted(map(tuple, alignment.align_texts(blank, *files())[0].collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in "ab"]
+
+
+def test_links_of_a_chunk_are_stored_compactly(spark):
+    """Spark holds many chunks at a time, so a link takes a few bytes only."""
+    words = "alpha beta gamma delta house river unbelievable seventeen".split()
+    texts = [(i, " ".join(words[(i + k) % len(words)] for k in range(6))) for i in range(2000)]
+    chunks = alignment._aligned(spark.createDataFrame(texts, "id long, text string").coalesce(1), *files())
+    assert sum(len(c["parts"]) for c in chunks.collect()) < 4 * 6 * len(texts)
