@@ -115,3 +115,18 @@ def test_pipeline_stages_keep_the_columns(spark, rows):
         assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in docs.schema], name
         docs = out.checkpoint()
     assert (corpus_pipeline.STAGES[-1][1](spark, docs, TABLES).count() > 0) == (rows == "some")
+
+
+def test_model_learns_from_all_trusted_documents_of_its_half(spark, monkeypatch):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'a text' AS text", "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    learned = []
+
+    def train(texts):
+        learned.append(texts.count())
+        raise InterruptedError  # the rest doesn't matter here
+
+    monkeypatch.setattr(quality, "train", train)
+    with pytest.raises(InterruptedError):
+        quality.score_documents(docs, labels)
+    assert learned == [labels.where(F.xxhash64("doc_id") % 2 == 0).count()] and learned[0] > 20_000
